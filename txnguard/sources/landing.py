@@ -68,10 +68,6 @@ def headers(lines: DataFrame) -> DataFrame:
     return first.select("file_path", names.alias("names")).withColumn("positions", _positions(F.col("names")))
 
 
-def _field(fields: Column, positions: Column, i: int) -> Column:
-    return F.get(fields, F.element_at(positions, i + 1))
-
-
 def _typed(text: Column, column: str) -> Column:
     if column == "time":
         return F.when(text.rlike(INTEGER_TEXT), text.try_cast("bigint"))
@@ -80,32 +76,55 @@ def _typed(text: Column, column: str) -> Column:
     return F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double"))
 
 
+def _readable(text: Column, kind: Column) -> Column:
+    """Whether non-empty text parses for its column kind: 't' integer seconds,
+    'c' a 0/1 label, 'd' a decimal number."""
+    return (F.when(kind == "t", text.rlike(INTEGER_TEXT))
+             .when(kind == "c", text.isin("0", "1"))
+             .otherwise(text.rlike(DECIMAL_TEXT)))
+
+
+_KINDS = ["t" if c == "time" else "c" if c == "class" else "d" for c in CANONICAL]
+
+
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Adds ``reason`` (null for clean data lines and first lines), ``is_data`` and
-    the typed columns to rows carrying ``names`` and ``positions`` of their file."""
+    the typed columns to rows carrying ``names`` and ``positions`` of their file.
+
+    The fields are looked up once into one array of 31 texts; the bad-value
+    test is a single ``exists`` over that array, which keeps the expressions
+    (and the optimizer's work on them) small.
+    """
     text = without_cr(F.col("line"))
-    fields = F.transform(split_fields(text), unquote)
-    values = [_field(F.col("_fields"), F.col("positions"), i) for i in range(FIELD_COUNT)]
-    staged = lines.withColumn("_fields", fields).withColumn(
-        "_norm", F.transform(split_fields(without_bom(text)), lambda f: F.lower(unquote(f))))
-    typed = [_typed(v, c) for v, c in zip(values, CANONICAL)]
-    bad = F.lit(False)
-    for v, t in zip(values, typed):
-        bad = bad | (v.isNotNull() & (v != "") & t.isNull())
+    staged = lines.select(
+        "file_path", "line_no", "line", "names", "positions",
+        F.transform(split_fields(text), unquote).alias("_fields"),
+        F.transform(split_fields(without_bom(text)), lambda f: F.lower(unquote(f))).alias("_norm"),
+        (text == "").alias("_empty"),
+    )
+    with_values = staged.select(
+        "*", F.transform("positions", lambda p: F.get(F.col("_fields"), p)).alias("_vals"))
+    kinds = F.array(*[F.lit(k) for k in _KINDS])
+    bad = F.exists(F.arrays_zip(F.col("_vals").alias("v"), kinds.alias("k")),
+                   lambda x: x["v"].isNotNull() & (x["v"] != "") & ~_readable(x["v"], x["k"]))
+    canonical = F.array(*[F.lit(c) for c in CANONICAL])
     first = F.col("line_no") == 1
-    empty = text == ""
-    is_header = (F.col("_norm") == F.col("names")) | (F.col("_norm") == F.array(*[F.lit(c) for c in CANONICAL]))
+    is_header = (F.col("_norm") == F.col("names")) | (F.col("_norm") == canonical)
     wrong_count = F.size(F.col("_fields")) != FIELD_COUNT
-    reason = (F.when(first, F.lit(None).cast("string"))
-               .when(empty, "empty")
-               .when(is_header, "header")
-               .when(wrong_count, "field_count")
-               .when(bad, "bad_value"))
-    is_data = ~first & ~empty & ~is_header & ~wrong_count
-    return staged.select(
-        "file_path", "line_no", "line", reason.alias("reason"), is_data.alias("is_data"),
-        *[t.alias(name) for t, name in zip(typed, TYPED_COLUMNS)],
-        *[v.alias(f"_raw_{c}") for v, c in zip(values, CANONICAL)],
+    flagged = with_values.select(
+        "file_path", "line_no", "line", "_vals",
+        F.when(first, F.lit(None).cast("string"))
+         .when(F.col("_empty"), "empty")
+         .when(is_header, "header")
+         .when(wrong_count, "field_count")
+         .when(bad, "bad_value").alias("reason"),
+        (~first & ~F.col("_empty") & ~is_header & ~wrong_count).alias("is_data"),
+    )
+    vals = [F.col("_vals").getItem(i) for i in range(FIELD_COUNT)]
+    return flagged.select(
+        "file_path", "line_no", "line", "reason", "is_data",
+        *[_typed(v, c).alias(name) for v, c, name in zip(vals, CANONICAL, TYPED_COLUMNS)],
+        *[v.alias(f"_raw_{c}") for v, c in zip(vals, CANONICAL)],
     )
 
 
@@ -189,7 +208,10 @@ def whole_files_to_lines(files: DataFrame, content: str = "value") -> DataFrame:
     parts = F.split(F.col(content), "\n", -1)
     trimmed = F.when(F.element_at(parts, -1) == "", F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)
     with_lines = files.select("file_path", trimmed.alias("_lines"))
-    names = header_names(F.element_at(F.col("_lines"), 1))
-    return (with_lines.select("file_path", names.alias("names"), F.posexplode("_lines").alias("pos", "line"))
-                      .select("file_path", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line",
-                              "names", _positions(F.col("names")).alias("positions")))
+    # Derive the header before exploding, so no exploded row carries the whole file.
+    with_header = (with_lines.select("file_path", "_lines",
+                                     header_names(F.element_at(F.col("_lines"), 1)).alias("names"))
+                             .withColumn("positions", _positions(F.col("names"))))
+    return (with_header.select("file_path", "names", "positions", F.posexplode("_lines").alias("pos", "line"))
+                       .select("file_path", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line",
+                               "names", "positions"))
