@@ -1,0 +1,75 @@
+"""Each job with a reference SQL statement returns exactly what the SQL does."""
+
+import os
+
+import pytest
+
+from oracle import assert_same, duck
+from txnguard.plans import landing, model, scores, transactions
+from txnguard.plans.reference_sql import available, reference_sql
+
+JOBS = {
+    "class_balance": transactions.class_balance,
+    "coerce_numeric": transactions.coerce_numeric,
+    "resolve_choice": transactions.resolve_choice,
+    "amount_log": transactions.amount_log,
+    "weekend_flag": transactions.weekend_flag,
+    "select_features": transactions.select_features,
+    "current_transactions": transactions.current_transactions,
+    "clean_feature_table": transactions.clean_feature_table,
+    "invalid_row_quarantine": transactions.invalid_row_quarantine,
+    "late_arrival_report": transactions.late_arrival_report,
+    "weekend_fraud_comparison": transactions.weekend_fraud_comparison,
+    "incremental_txn_load": transactions.incremental_txn_load,
+    "feature_store_upsert": transactions.feature_store_upsert,
+    "assemble_feature_vectors": model.assemble_feature_vectors,
+    "feature_scaling_stats": model.feature_scaling_stats,
+    "evaluation_metrics": scores.evaluation_metrics,
+    "confusion_matrix": scores.confusion_matrix,
+    "fraud_by_amount_range": scores.fraud_by_amount_range,
+    "kpi_summary": scores.kpi_summary,
+    "flagged_transactions": scores.flagged_transactions,
+    "threshold_sweep": scores.threshold_sweep,
+    "probability_calibration": scores.probability_calibration,
+    "ab_model_comparison": scores.ab_model_comparison,
+    "rescore_with_corrected_labels": scores.rescore_with_corrected_labels,
+    "scores_quality_check": scores.scores_quality_check,
+    "export_predictions_csv": scores.export_predictions_csv,
+    "export_metrics_csv": scores.export_metrics_csv,
+    "normalize_columns": landing.normalize_columns,
+    "schema_discovery": landing.schema_discovery,
+    "landing_line_quarantine": landing.landing_line_quarantine,
+    "landing_to_catalog": landing.landing_to_catalog,
+}
+
+
+def test_every_sql_file_has_a_job():
+    stream_only = {"stream_dedupe_transactions", "stream_hourly_fraud_counts", "stream_landing_ingest"}
+    assert set(available()) - stream_only == set(JOBS)
+
+
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_job_matches_sql(spark, sf01, name):
+    con = duck(sf01)
+    n = assert_same(JOBS[name](spark, sf01), con, reference_sql(name))
+    assert n > 0
+
+
+# Jobs whose result does not depend on how ties between rows are broken.
+TIE_FREE = [
+    "class_balance", "coerce_numeric", "resolve_choice", "amount_log", "weekend_flag",
+    "evaluation_metrics", "confusion_matrix", "fraud_by_amount_range", "kpi_summary",
+    "threshold_sweep", "probability_calibration", "scores_quality_check",
+    "export_predictions_csv", "export_metrics_csv", "normalize_columns", "schema_discovery",
+    "landing_line_quarantine", "landing_to_catalog", "late_arrival_report",
+]
+
+
+@pytest.mark.parametrize("name", TIE_FREE)
+def test_job_matches_sql_on_odd_rows(spark, name):
+    from conftest import data_root
+
+    odd = os.path.join(data_root(), "odd")
+    if not os.path.isdir(odd):
+        pytest.skip("no odd-row tables")
+    assert_same(JOBS[name](spark, odd), duck(odd), reference_sql(name))
