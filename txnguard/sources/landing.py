@@ -76,55 +76,55 @@ def _typed(text: Column, column: str) -> Column:
     return F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double"))
 
 
-def _readable(text: Column, kind: Column) -> Column:
-    """Whether non-empty text parses for its column kind: 't' integer seconds,
-    'c' a 0/1 label, 'd' a decimal number."""
-    return (F.when(kind == "t", text.rlike(INTEGER_TEXT))
-             .when(kind == "c", text.isin("0", "1"))
-             .otherwise(text.rlike(DECIMAL_TEXT)))
+def header_key(text: Column) -> Column:
+    """A header line compared ignoring case, quotes and white space."""
+    return F.lower(F.regexp_replace(without_bom(text), r'["\s]', ""))
 
 
-_KINDS = ["t" if c == "time" else "c" if c == "class" else "d" for c in CANONICAL]
+CANONICAL_KEY = ",".join(CANONICAL)
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Adds ``reason`` (null for clean data lines and first lines), ``is_data`` and
     the typed columns to rows carrying ``names`` and ``positions`` of their file.
 
-    The fields are looked up once into one array of 31 texts; the bad-value
-    test is a single ``exists`` over that array, which keeps the expressions
-    (and the optimizer's work on them) small.
+    Three small projections: the line is split and unquoted once into an
+    array column; each canonical column's text is then read from that
+    array by position; typing and the checks read those texts.  Each later
+    step refers to the earlier columns many times, so the optimizer keeps
+    them as computed columns instead of re-parsing the line per use.
     """
     text = without_cr(F.col("line"))
-    staged = lines.select(
+    split = lines.select(
         "file_path", "line_no", "line", "names", "positions",
         F.transform(split_fields(text), unquote).alias("_fields"),
-        F.transform(split_fields(without_bom(text)), lambda f: F.lower(unquote(f))).alias("_norm"),
+        header_key(text).alias("_key"),
         (text == "").alias("_empty"),
     )
-    with_values = staged.select(
-        "*", F.transform("positions", lambda p: F.get(F.col("_fields"), p)).alias("_vals"))
-    kinds = F.array(*[F.lit(k) for k in _KINDS])
-    bad = F.exists(F.arrays_zip(F.col("_vals").alias("v"), kinds.alias("k")),
-                   lambda x: x["v"].isNotNull() & (x["v"] != "") & ~_readable(x["v"], x["k"]))
-    canonical = F.array(*[F.lit(c) for c in CANONICAL])
-    first = F.col("line_no") == 1
-    is_header = (F.col("_norm") == F.col("names")) | (F.col("_norm") == canonical)
-    wrong_count = F.size(F.col("_fields")) != FIELD_COUNT
-    flagged = with_values.select(
-        "file_path", "line_no", "line", "_vals",
-        F.when(first, F.lit(None).cast("string"))
-         .when(F.col("_empty"), "empty")
-         .when(is_header, "header")
-         .when(wrong_count, "field_count")
-         .when(bad, "bad_value").alias("reason"),
-        (~first & ~F.col("_empty") & ~is_header & ~wrong_count).alias("is_data"),
+    values = split.select(
+        "file_path", "line_no", "line", "names", "_key", "_empty",
+        F.size("_fields").alias("_count"),
+        *[F.get(F.col("_fields"), F.element_at(F.col("positions"), i + 1)).alias(f"_raw_{c}")
+          for i, c in enumerate(CANONICAL)],
     )
-    vals = [F.col("_vals").getItem(i) for i in range(FIELD_COUNT)]
-    return flagged.select(
-        "file_path", "line_no", "line", "reason", "is_data",
-        *[_typed(v, c).alias(name) for v, c, name in zip(vals, CANONICAL, TYPED_COLUMNS)],
-        *[v.alias(f"_raw_{c}") for v, c in zip(vals, CANONICAL)],
+    vals = [F.col(f"_raw_{c}") for c in CANONICAL]
+    typed = [_typed(v, c) for v, c in zip(vals, CANONICAL)]
+    bad = F.lit(False)
+    for v, t in zip(vals, typed):
+        bad = bad | (v.isNotNull() & (v != "") & t.isNull())
+    first = F.col("line_no") == 1
+    is_header = (F.col("_key") == F.array_join(F.col("names"), ",")) | (F.col("_key") == F.lit(CANONICAL_KEY))
+    wrong_count = F.col("_count") != FIELD_COUNT
+    reason = (F.when(first, F.lit(None).cast("string"))
+               .when(F.col("_empty"), "empty")
+               .when(is_header, "header")
+               .when(wrong_count, "field_count")
+               .when(bad, "bad_value"))
+    is_data = ~first & ~F.col("_empty") & ~is_header & ~wrong_count
+    return values.select(
+        "file_path", "line_no", "line", reason.alias("reason"), is_data.alias("is_data"),
+        *[t.alias(name) for t, name in zip(typed, TYPED_COLUMNS)],
+        *vals,
     )
 
 
