@@ -93,3 +93,9 @@ def assert_same(spark_df, con, sql: str, rel: float = 1e-9, abs_: float = 1e-6,
     for g, w in zip(got_s, want_s):
         assert _close(g, w, rel, abs_), f"Spark {g}\n   SQL {w}"
     return len(got)
+
+
+def canonical(rows) -> list[tuple]:
+    """Rows as sorted plain tuples, NaN and null alike, for order-free equality."""
+    out = [tuple(_norm(v) for v in (r.asDict().values() if hasattr(r, "asDict") else r)) for r in rows]
+    return sorted(out, key=_key)

@@ -69,7 +69,7 @@ def write_text_file(spark: SparkSession, path: str, text: str) -> str:
     if not fs.rename(tmp, target):
         fs.delete(tmp, False)
         raise FileExistsError(path)
-    return target.toString()
+    return fs.makeQualified(target).toString()
 
 
 def write_csv(df: DataFrame, path: str, header: bool = True, single_file: bool = False,
