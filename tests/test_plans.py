@@ -2,6 +2,7 @@
 
 import pytest
 
+from txnguard.operators import cleaning
 from txnguard.plans import landing, model, scores, transactions
 
 
@@ -19,15 +20,17 @@ def test_class_balance_reads_only_the_label(spark, sf01):
     assert "ReadSchema: struct<class:bigint>" in text
 
 
-def test_current_rows_shuffle_once(spark, sf01):
-    text = plan(transactions.current_transactions(spark, sf01))
+def test_latest_row_reduces_before_the_shuffle(spark, sf01):
+    # One exchange, fed by a partial aggregate: a hot key sends one row per map task.
+    text = plan(cleaning.clean_feature_table(spark.read.parquet(sf01 + "/card_txns.parquet")))
     assert exchanges(text) == 1
+    assert text.index("partial_max") > text.index("Exchange hashpartitioning(txn_id")
 
 
-def test_rescore_join_adds_no_exchange(spark, sf01):
-    # One exchange per input, both by txn_id, then the small version aggregate.
-    text = plan(scores.rescore_with_corrected_labels(spark, sf01))
-    assert text.count("hashpartitioning(txn_id") == 2
+def test_version_counts_pre_aggregate_both_shuffles(spark, sf01):
+    text = plan(transactions.current_transactions(spark, sf01))
+    assert exchanges(text) == 2
+    assert "partial_max" in text and "partial_count" in text
 
 
 @pytest.mark.parametrize("job", [

@@ -1,10 +1,15 @@
 """One current row per transaction: the latest correction, repeated loads once.
 
-Plan shape: the raw rows are hash-partitioned once by the key.  Both later
-aggregations (exact-repeat collapse over all columns, then latest row per
-key) group by a superset of the key, so Spark reuses that partitioning and
-the whole reduction costs a single shuffle.  A key has at most a few
-versions, so no partition is hot however skewed merchants or cards are.
+Plan shape: "latest row per key" is a maximum over a struct that leads with
+the load time, which Spark aggregates partially on every partition before
+the shuffle.  Each map task therefore sends at most one row per key, so a
+key that holds a large share of all rows (a file loaded many times, a junk
+id) is reduced where it sits instead of landing whole in one reduce task.
+
+Counting versions needs the distinct rows first: exact copies are collapsed
+by a partial aggregate on all columns (shuffled by a hash of the whole row,
+which spreads even a hot key's versions), then the per-key step runs with
+its own partial aggregate as above.
 """
 
 from __future__ import annotations
@@ -16,7 +21,7 @@ from txnguard.operators.columns import KEY, LOADED_AT
 
 
 def latest_per_key(df: DataFrame, key: str = KEY, order: str = LOADED_AT,
-                   with_counts: bool = False, num_partitions: int | None = None) -> DataFrame:
+                   with_counts: bool = False) -> DataFrame:
     """Per ``key`` the row with the greatest ``order`` value.
 
     Rows tied on ``order`` are resolved by the remaining columns, so the
@@ -26,13 +31,14 @@ def latest_per_key(df: DataFrame, key: str = KEY, order: str = LOADED_AT,
     """
     cols = df.columns
     others = [c for c in cols if c not in (key, order)]
-    part = df.repartition(num_partitions, key) if num_partitions else df.repartition(key)
-    # Exact repeats collapse here; grouping keys treat NaN as equal to NaN.
-    distinct_rows = part.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    aggs = [F.max(F.struct(F.col(order), *[F.col(c) for c in others])).alias("_latest")]
+    latest = F.max(F.struct(F.col(order), *[F.col(c) for c in others])).alias("_latest")
     if with_counts:
-        aggs += [F.count(F.lit(1)).alias("versions"), F.sum("_copies").alias("stored_rows")]
-    reduced = distinct_rows.groupBy(key).agg(*aggs)
+        # Exact repeats collapse here; grouping keys treat NaN as equal to NaN.
+        distinct_rows = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+        reduced = distinct_rows.groupBy(key).agg(
+            latest, F.count(F.lit(1)).alias("versions"), F.sum("_copies").alias("stored_rows"))
+    else:
+        reduced = df.groupBy(key).agg(latest)
     out = [F.col(key) if c == key else F.col(f"_latest.{c}").alias(c) for c in cols]
     if with_counts:
         out += [F.col("versions"), F.col("stored_rows")]

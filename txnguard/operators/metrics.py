@@ -264,13 +264,13 @@ def rescore_with_corrected_labels(scores: DataFrame, current_labels: DataFrame,
                                   key: str = "txn_id") -> DataFrame:
     """Exported predictions judged against the latest corrected label.
 
-    ``current_labels`` holds one row per key with column ``current_class``.
-    Both sides are hash-partitioned by the key once (the de-duplication of
-    the scores reuses that partitioning), so the join adds no exchange.
+    ``current_labels`` holds one row per key with column ``current_class``
+    (already partitioned by the key, which the join reuses).  The scores are
+    de-duplicated with a map-side partial aggregate first and then shuffled
+    by key into a sort-merge join, where adaptive execution can split a key
+    that holds a large share of the scores.
     """
-    rows = (scores.where(is_binary(_c(PREDICTED)))
-                  .repartition(key)
-                  .dropDuplicates())
+    rows = scores.where(is_binary(_c(PREDICTED))).dropDuplicates()
     joined = rows.join(current_labels.where(_c("current_class").isNotNull()), key, "inner")
     y, p = _c("current_class").cast("double"), _c(PREDICTED)
     stored = _c(ACTUAL)

@@ -57,7 +57,7 @@ class KeyedTable:
         cols = [c for c in df.columns if c not in (self.key, self.order, RUN_COL)]
         latest = F.max(F.struct(F.col(self.order), (-F.col(RUN_COL)).alias("_neg_run"),
                                 *[F.col(c) for c in cols])).alias("_l")
-        return (df.repartition(self.key).groupBy(self.key).agg(latest)
+        return (df.groupBy(self.key).agg(latest)
                   .select(self.key, *[F.col(f"_l.{c}").alias(c) for c in [self.order] + cols],
                           (-F.col("_l._neg_run")).alias(RUN_COL)))
 
