@@ -30,9 +30,13 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# ASCII white space: space, tab, line feed, carriage return, vertical tab, form feed.
+ASCII_WHITESPACE = " \t\n\r\x0b\x0c"
+
+
 def trim_ascii(c) -> Column:
-    """Strip leading and trailing ASCII white space (space, tab, CR, LF, VT, FF)."""
-    return F.regexp_replace(_col(c), r"^[ \t\n\r\x0B\f]+|[ \t\n\r\x0B\f]+$", "")
+    """Strip leading and trailing ASCII white space (a plain character trim, no regex)."""
+    return F.trim(_col(c), F.lit(ASCII_WHITESPACE))
 
 
 def parse_decimal_text(c, nan_text: str | None = "NaN") -> Column:

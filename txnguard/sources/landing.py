@@ -23,8 +23,9 @@ from txnguard.functions.numeric import DECIMAL_TEXT, INTEGER_TEXT, trim_ascii
 # Column names the header must provide, in lower case and file order.
 CANONICAL = ["time"] + [f"v{i}" for i in range(1, 29)] + ["amount", "class"]
 FIELD_COUNT = len(CANONICAL)
-# A comma that is followed by an even number of double quotes, i.e. not inside a quoted field.
-CSV_FIELD_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# One field after its leading comma: a double-quoted field ("" is a quote inside it) or
+# anything up to the next comma.  Applied to "," + line, it reads the fields left to right.
+CSV_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
 TYPED_COLUMNS = ["time_seconds"] + [f"v{i}" for i in range(1, 29)] + ["amount", "class"]
 REASONS = ["empty", "header", "field_count", "bad_value"]
 
@@ -40,15 +41,17 @@ def without_bom(line: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """Split on commas outside double quotes; empty trailing fields are kept."""
-    return F.split(line, CSV_FIELD_SPLIT, -1)
+    """Split on commas outside double quotes in one left-to-right scan; empty
+    fields, leading and trailing ones included, are kept."""
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CSV_FIELD), 1)
 
 
 def unquote(field: Column) -> Column:
     """Trim ASCII white space, then remove enclosing double quotes ("" is a quote)."""
     t = trim_ascii(field)
-    inner = F.regexp_replace(F.regexp_extract(t, r'^"(.*)"$', 1), '""', '"')
-    return trim_ascii(F.when(t.rlike(r'^".*"$'), inner).otherwise(t))
+    quoted = t.startswith('"') & t.endswith('"') & (F.length(t) >= 2)
+    inner = F.replace(t.substr(F.lit(2), F.length(t) - 2), F.lit('""'), F.lit('"'))
+    return trim_ascii(F.when(quoted, inner).otherwise(t))
 
 
 def header_names(line: Column) -> Column:
@@ -88,19 +91,20 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     """Adds ``reason`` (null for clean data lines and first lines), ``is_data`` and
     the typed columns to rows carrying ``names`` and ``positions`` of their file.
 
-    Three small projections: the line is split and unquoted once into an
-    array column; each canonical column's text is then read from that
-    array by position; typing and the checks read those texts.  Each later
-    step refers to the earlier columns many times, so the optimizer keeps
-    them as computed columns instead of re-parsing the line per use.
+    The line is split and unquoted once into an array column, produced by
+    a one-row generator: filters on the derived columns (``is_data``,
+    ``reason``) cannot be pushed below a generator's output, so the optimizer
+    never substitutes the split back into a predicate and re-parses the line
+    per reference.  Each canonical column's text is then read from that
+    array by position, and typing and the checks read those texts.
     """
     text = without_cr(F.col("line"))
-    split = lines.select(
-        "file_path", "line_no", "line", "names", "positions",
+    parsed_once = F.inline(F.array(F.struct(
         F.transform(split_fields(text), unquote).alias("_fields"),
         header_key(text).alias("_key"),
         (text == "").alias("_empty"),
-    )
+    )))
+    split = lines.select("file_path", "line_no", "line", "names", "positions", parsed_once)
     values = split.select(
         "file_path", "line_no", "line", "names", "_key", "_empty",
         F.size("_fields").alias("_count"),
