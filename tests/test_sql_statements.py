@@ -1,4 +1,4 @@
-"""Each job with a reference SQL statement returns exactly what the SQL does."""
+"""Each job with a DuckDB statement of its result returns exactly what the statement does."""
 
 import os
 
@@ -6,7 +6,7 @@ import pytest
 
 from oracle import assert_same, duck
 from txnguard.plans import landing, model, scores, transactions
-from txnguard.plans.reference_sql import available, reference_sql
+from txnguard.plans.sql_statements import available, expected_sql
 
 JOBS = {
     "class_balance": transactions.class_balance,
@@ -51,7 +51,7 @@ def test_every_sql_file_has_a_job():
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_job_matches_sql(spark, sf01, name):
     con = duck(sf01)
-    n = assert_same(JOBS[name](spark, sf01), con, reference_sql(name))
+    n = assert_same(JOBS[name](spark, sf01), con, expected_sql(name))
     assert n > 0
 
 
@@ -72,4 +72,4 @@ def test_job_matches_sql_on_odd_rows(spark, name):
     odd = os.path.join(data_root(), "odd")
     if not os.path.isdir(odd):
         pytest.skip("no odd-row tables")
-    assert_same(JOBS[name](spark, odd), duck(odd), reference_sql(name))
+    assert_same(JOBS[name](spark, odd), duck(odd), expected_sql(name))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     return resources.files("txnguard.plans").joinpath("sql", f"{name}.sql").read_text(encoding="utf-8")
 
 

@@ -95,7 +95,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     a one-row generator: filters on the derived columns (``is_data``,
     ``reason``) cannot be pushed below a generator's output, so the optimizer
     never substitutes the split back into a predicate and re-parses the line
-    per reference.  Each canonical column's text is then read from that
+    per use.  Each canonical column's text is then read from that
     array by position, and typing and the checks read those texts.
     """
     text = without_cr(F.col("line"))
