@@ -19,6 +19,7 @@ JOBS = {
     "clean_feature_table": transactions.clean_feature_table,
     "invalid_row_quarantine": transactions.invalid_row_quarantine,
     "late_arrival_report": transactions.late_arrival_report,
+    "merchant_fraud_profile": transactions.merchant_fraud_profile,
     "weekend_fraud_comparison": transactions.weekend_fraud_comparison,
     "incremental_txn_load": transactions.incremental_txn_load,
     "feature_store_upsert": transactions.feature_store_upsert,

@@ -111,6 +111,30 @@ def stage_row_counts(raw: DataFrame, test_fraction: float = 0.2, seed: int = 42)
     )
 
 
+def merchant_fraud_profile(raw: DataFrame, merchant: str = "merchant_id") -> DataFrame:
+    """Per merchant over current transactions: rows, labeled rows, frauds, the
+    fraud rate among labeled rows, refunds and the mean and largest amount.
+
+    One merchant can hold a large share of all rows; the grouping is a hash
+    aggregate computed partially on every partition, so that merchant is
+    reduced to one row per map task before the shuffle.
+    """
+    current = latest_per_key(raw.select(KEY, LOADED_AT, merchant, LABEL, AMOUNT))
+    y, a = F.col(LABEL), F.col(AMOUNT)
+    usable_amount = F.when(a.isNotNull() & ~F.isnan(a), a)
+    counts = current.groupBy(merchant).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(y.isin(0, 1)).alias("labeled"),
+        F.count_if(y == 1).alias("frauds"),
+        F.count_if(a < 0).alias("refunds"),
+        F.avg(usable_amount).alias("avg_amount"),
+        F.max(usable_amount).alias("max_amount"),
+    )
+    return counts.select(merchant, "n", "labeled", "frauds",
+                         F.try_divide(F.col("frauds") * 100.0, F.col("labeled")).alias("fraud_rate_pct"),
+                         "refunds", "avg_amount", "max_amount")
+
+
 __all__ = [
     "CAPTURE_START",
     "amount_band_quantiles",
@@ -118,6 +142,7 @@ __all__ = [
     "clean_feature_table",
     "event_time",
     "late_arrival_report",
+    "merchant_fraud_profile",
     "stage_row_counts",
     "weekend_fraud_comparison",
 ]

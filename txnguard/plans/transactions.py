@@ -99,6 +99,11 @@ def weekend_fraud_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiling.weekend_fraud_comparison(cleaning.clean_feature_table(raw(spark, tables_dir)))
 
 
+def merchant_fraud_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fraud rate, refunds and amounts per merchant over current transactions."""
+    return profiling.merchant_fraud_profile(raw(spark, tables_dir))
+
+
 def stage_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows read, current, usable, dropped, training and test."""
     return profiling.stage_row_counts(raw(spark, tables_dir))
@@ -175,6 +180,7 @@ __all__ = [
     "invalid_row_quarantine",
     "late_arrival_report",
     "load_increment",
+    "merchant_fraud_profile",
     "resolve_choice",
     "schema_report",
     "select_features",
