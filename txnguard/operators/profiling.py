@@ -48,9 +48,9 @@ def late_arrival_report(raw: DataFrame, start: dt.datetime = CAPTURE_START,
     start_us = int(start.timestamp()) * 1_000_000
     event_us = F.lit(start_us) + seconds * F.lit(1_000_000)
     delay = (F.unix_micros(F.col(LOADED_AT)) - event_us).cast("double") / 1e6
-    rows = (raw.where(seconds.isNotNull())
-               .select(F.to_date(F.timestamp_micros(event_us)).alias("event_date"),
-                       delay.alias("delay")))
+    # The UTC date from whole days since the epoch, whatever the session time zone.
+    event_date = F.date_from_unix_date(F.floor(event_us / F.lit(86_400_000_000)).cast("int"))
+    rows = raw.where(seconds.isNotNull()).select(event_date.alias("event_date"), delay.alias("delay"))
     return rows.groupBy("event_date").agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("delay") > late_s).alias("late"),

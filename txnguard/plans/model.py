@@ -76,9 +76,12 @@ def forest_score(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def score_with_saved_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Scores every usable transaction with the saved pipeline, loaded from storage."""
-    model = forest.load(saved_or_trained(spark, tables_dir))
-    valid = _clean(spark, tables_dir).where(F.col("is_valid"))
+    """Scores every usable transaction with the saved pipeline, loaded from
+    storage in a new session (its own SQL settings and temporary views)."""
+    path = saved_or_trained(spark, tables_dir)
+    fresh = spark.newSession()
+    model = forest.load(path)
+    valid = _clean(fresh, tables_dir).where(F.col("is_valid"))
     return forest.score(model, valid)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from txnguard.sinks.files import list_files, read_csv, write_csv, write_text_file
-from txnguard.sources.catalog import register_table
+from txnguard.sources.catalog import catalog_scan, register_table
 
 PREDICTION_SCHEMA = StructType([StructField(c, DoubleType(), True)
                                 for c in ("time_seconds", "amount", "class", "prediction")])
@@ -91,8 +91,7 @@ def register_output_tables(spark: SparkSession, predictions_path: str, metrics_p
                    {"header": "false"}, database)
 
     def describe(table: str) -> DataFrame:
-        name = f"{database}.{table}" if database else table
-        df = spark.table(name)
+        df = catalog_scan(spark, table, database)
         return df.agg(F.count(F.lit(1)).alias("n_rows")).select(
             F.lit(table).alias("table_name"), F.lit("csv").alias("format"),
             F.array(*[F.lit(c) for c in df.columns]).alias("columns"), "n_rows")

@@ -16,8 +16,12 @@ def _check(name: str) -> str:
     return name
 
 
+DEFAULT_DATABASE = "default"
+
+
 def _qualified(database: str | None, table: str) -> str:
-    return f"`{_check(database)}`.`{_check(table)}`" if database else f"`{_check(table)}`"
+    """Always database-qualified, so a temporary view of the same name is never touched."""
+    return f"`{_check(database or DEFAULT_DATABASE)}`.`{_check(table)}`"
 
 
 def _quote(text: str) -> str:
@@ -32,7 +36,7 @@ def register_table(spark: SparkSession, table: str, path: str, format_: str = "p
     Re-registering a name points it at the new files; dropping an external
     table removes only its definition, never the files.
     """
-    if database:
+    if database and database != DEFAULT_DATABASE:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{_check(database)}`")
     name = _qualified(database, table)
     spark.sql(f"DROP TABLE IF EXISTS {name}")
