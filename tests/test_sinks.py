@@ -138,3 +138,31 @@ def test_feature_store_matches_clean_table(spark, sf001, scratch):
     clean = transactions.clean_feature_table(spark, sf001, out=os.path.join(scratch, "clean"))
     assert store.count() == clean.count()
     assert canonical(store.drop("ingested_at").collect()) == canonical(clean.collect())
+
+
+def test_csv_scan_and_parquet_stage(spark, predictions, scratch):
+    from txnguard.sinks.files import write_parquet
+    from txnguard.sources.csv_files import csv_scan
+
+    folder = os.path.join(scratch, "upload")
+    exports.export_predictions_csv(predictions, folder, single_file=False)
+    typed = csv_scan(spark, folder, schema=exports.PREDICTION_SCHEMA)
+    assert canonical(typed.collect()) == canonical(exports.prediction_projection(predictions).collect())
+    text = csv_scan(spark, folder)
+    assert text.columns == ["time_seconds", "amount", "class", "prediction"]
+    assert dict(text.dtypes)["amount"] == "string"
+    staged = write_parquet(typed, os.path.join(scratch, "stage"), partition_by=["class"])
+    assert spark.read.parquet(staged).count() == predictions.count()
+
+
+def test_filter_outcomes(spark, predictions):
+    from txnguard.operators.metrics import filter_outcomes
+
+    counts = {o: filter_outcomes(predictions, o).count()
+              for o in ("frauds", "normal", "correct", "flagged", "detected")}
+    rows = predictions.collect()
+    assert counts["frauds"] == sum(r["class"] == 1.0 for r in rows)
+    assert counts["detected"] == sum(r["class"] == 1.0 and r.prediction == 1.0 for r in rows)
+    assert counts["correct"] == sum(r["class"] is not None and r["class"] == r.prediction for r in rows)
+    with pytest.raises(ValueError):
+        filter_outcomes(predictions, "everything")

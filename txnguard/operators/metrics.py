@@ -43,6 +43,26 @@ def is_binary(c: Column) -> Column:
     return c.isNotNull() & c.isin(0.0, 1.0)
 
 
+OUTCOMES = ("frauds", "normal", "correct", "flagged", "detected")
+
+
+def filter_outcomes(df: DataFrame, outcome: str, actual: str = ACTUAL, predicted: str = PREDICTED) -> DataFrame:
+    """Rows of one outcome: frauds (label 1), normal (label 0), correct (label
+    equals prediction), flagged (prediction 1) or detected (both 1).  A null
+    label or prediction never matches."""
+    a, p = _c(actual), _c(predicted)
+    conditions = {
+        "frauds": a == 1.0,
+        "normal": a == 0.0,
+        "correct": a == p,
+        "flagged": p == 1.0,
+        "detected": (a == 1.0) & (p == 1.0),
+    }
+    if outcome not in conditions:
+        raise ValueError(f"outcome must be one of {OUTCOMES}")
+    return df.where(conditions[outcome])
+
+
 def scored_rows(scores: DataFrame, actual: str = ACTUAL, predicted: str = PREDICTED) -> DataFrame:
     """Distinct rows whose label and prediction are each 0.0 or 1.0."""
     return scores.where(is_binary(_c(actual)) & is_binary(_c(predicted))).dropDuplicates()

@@ -85,6 +85,17 @@ def write_csv(df: DataFrame, path: str, header: bool = True, single_file: bool =
     return path
 
 
+def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None,
+                  mode: str = "errorifexists") -> str:
+    """Stores a processed table as Parquet, optionally partitioned by columns
+    (so later reads prune whole folders); by default never over an existing one."""
+    writer = df.write.mode(mode)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return path
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType, header: bool = True) -> DataFrame:
     return spark.read.schema(schema).option("header", "true" if header else "false").csv(path)
 
