@@ -30,10 +30,29 @@ from txnguard.sinks.files import exists, qualify
 from txnguard.sources import landing
 
 
+def stream_session(spark: SparkSession, state_partitions: int | None = None) -> SparkSession:
+    """A child session for a streaming query.
+
+    Stateful operators keep one state store per shuffle partition, fixed by
+    the checkpoint at the first start, and every micro-batch runs a task per
+    store.  The child session sets that count to the cluster's cores (or
+    ``state_partitions``) without touching the caller's settings.
+    """
+    child = spark.newSession()
+    partitions = state_partitions or spark.sparkContext.defaultParallelism
+    child.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    child.conf.set("spark.sql.session.timeZone", spark.conf.get("spark.sql.session.timeZone"))
+    return child
+
+
 def file_stream(spark: SparkSession, folder: str, schema: StructType, format_: str = "parquet",
-                max_files_per_trigger: int | None = 1) -> DataFrame:
-    """New files under ``folder`` (sub-folders included) as a stream, oldest first."""
-    reader = (spark.readStream.format(format_).schema(schema)
+                max_files_per_trigger: int | None = None, state_partitions: int | None = None) -> DataFrame:
+    """New files under ``folder`` (sub-folders included) as a stream, oldest first.
+
+    Without ``max_files_per_trigger`` a micro-batch takes every file that has
+    arrived since the last one.
+    """
+    reader = (stream_session(spark, state_partitions).readStream.format(format_).schema(schema)
               .option("recursiveFileLookup", "true"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -192,10 +211,10 @@ def start_dedupe(stream: DataFrame, output: str, checkpoint: str,
 
 # -- landing files ---------------------------------------------------------
 
-def landing_file_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = 16) -> DataFrame:
+def landing_file_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Each new uploaded file as one row: (file_path relative to ``folder``, text)."""
     root = qualify(spark, folder).rstrip("/") + "/"
-    reader = (spark.readStream.format("text").option("wholetext", "true")
+    reader = (stream_session(spark).readStream.format("text").option("wholetext", "true")
               .option("recursiveFileLookup", "true"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -206,7 +225,7 @@ def landing_file_stream(spark: SparkSession, folder: str, max_files_per_trigger:
 
 
 def start_landing_ingest(spark: SparkSession, folder: str, output: str, checkpoint: str,
-                         max_files_per_trigger: int | None = 16) -> StreamingQuery:
+                         max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Parses each arriving file whole (its header is in the same row, so no
     join is needed) into typed rows and quarantined lines, written per batch."""
     files = landing_file_stream(spark, folder, max_files_per_trigger)
