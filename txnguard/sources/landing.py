@@ -176,16 +176,19 @@ def schema_discovery(parsed: DataFrame) -> DataFrame:
     an in-row unpivot; the row count is the number of columns.
     """
     data = parsed.where(F.col("is_data"))
-    aggs = []
-    for i, c in enumerate(CANONICAL):
-        v = F.col(f"_raw_{c}")
-        empty = v.isNull() | (v == "")
-        is_long = ~empty & v.rlike(INTEGER_TEXT)
-        is_double = ~empty & ~v.rlike(INTEGER_TEXT) & v.rlike(DECIMAL_TEXT)
-        aggs += [F.count_if(is_long).alias(f"l{i}"), F.count_if(is_double).alias(f"d{i}"),
-                 F.count_if(~empty & ~v.rlike(DECIMAL_TEXT)).alias(f"s{i}"),
-                 F.count_if(empty).alias(f"n{i}")]
-    counts = data.agg(*aggs)
+
+    def kind(v):
+        # 0 empty, 1 integer text, 2 other decimal or exponent text, 3 anything else
+        return (F.when(v.isNull() | (v == ""), 0).when(v.rlike(INTEGER_TEXT), 1)
+                 .when(v.rlike(DECIMAL_TEXT), 2).otherwise(3))
+
+    kinds = data.select(*[kind(F.col(f"_raw_{c}")).alias(f"k{i}") for i, c in enumerate(CANONICAL)])
+    aggs: list = []
+    for i, _ in enumerate(CANONICAL):
+        k = F.col(f"k{i}")
+        aggs += [F.count_if(k == 1).alias(f"l{i}"), F.count_if(k == 2).alias(f"d{i}"),
+                 F.count_if(k == 3).alias(f"s{i}"), F.count_if(k == 0).alias(f"n{i}")]
+    counts = kinds.agg(*aggs)
     rows = F.array(*[
         F.struct(F.lit(c).alias("column"), F.col(f"l{i}").alias("n_long"),
                  F.col(f"d{i}").alias("n_double"), F.col(f"s{i}").alias("n_string"),
