@@ -129,7 +129,9 @@ def train_and_evaluate(spark: SparkSession, tables_dir: str, out: str | None = N
 
     valid = clean.where(F.col("is_valid"))
     model = forest.fit_forest(valid.where(~F.col("is_test")), settings)
-    save_model(spark, model, FOREST, source_id(spark, tables_dir), root=join_path(out, "models"))
+    # The same pipeline on the same training rows as forest_train: saved under
+    # the shared model registry, so later scoring jobs load it instead of refitting.
+    save_model(spark, model, FOREST, source_id(spark, tables_dir))
 
     scored = forest.score(model, valid.where(F.col("is_test")), keep=(TIME_SECONDS, AMOUNT))
     predictions_path = join_path(out, "predictions_csv")
