@@ -16,7 +16,6 @@ from txnguard.functions.numeric import (
     parse_decimal_text,
     parse_whole_number_text,
     weekend_flag_approx,
-    weekend_flag_weekly,
 )
 from txnguard.operators.columns import (
     AMOUNT,
