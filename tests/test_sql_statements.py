@@ -35,6 +35,7 @@ JOBS = {
     "ab_model_comparison": scores.ab_model_comparison,
     "rescore_with_corrected_labels": scores.rescore_with_corrected_labels,
     "scores_quality_check": scores.scores_quality_check,
+    "score_drift_by_day": scores.score_drift_by_day,
     "export_predictions_csv": scores.export_predictions_csv,
     "export_metrics_csv": scores.export_metrics_csv,
     "normalize_columns": landing.normalize_columns,
@@ -60,7 +61,7 @@ def test_job_matches_sql(spark, sf01, name):
 TIE_FREE = [
     "class_balance", "coerce_numeric", "resolve_choice", "amount_log", "weekend_flag",
     "evaluation_metrics", "confusion_matrix", "fraud_by_amount_range", "kpi_summary",
-    "threshold_sweep", "probability_calibration", "scores_quality_check",
+    "threshold_sweep", "probability_calibration", "scores_quality_check", "score_drift_by_day",
     "export_predictions_csv", "export_metrics_csv", "normalize_columns", "schema_discovery",
     "landing_line_quarantine", "landing_to_catalog", "late_arrival_report",
 ]

@@ -333,3 +333,19 @@ def scores_quality_check(scores: DataFrame, group: tuple[str, ...] = ("run_id",
         count_when(bad_prob).alias("bad_probability"),
         count_when(inconsistent).alias("inconsistent"),
     )
+
+
+def score_drift_by_day(scores: DataFrame) -> DataFrame:
+    """Per version and UTC scoring day over distinct rows: rows, mean fraud
+    probability (rows with one), and the share flagged as fraud.  A version
+    whose daily means or flagged share move is drifting between runs."""
+    rows = scores.dropDuplicates()
+    p = _c(PROBABILITY)
+    day_us = F.lit(86_400_000_000)
+    day = F.date_from_unix_date(F.floor(F.unix_micros(_c("scored_at")) / day_us).cast("int"))
+    usable = F.when(p.isNotNull() & ~F.isnan(p), p)
+    return (rows.groupBy(VERSION, day.alias("scored_date"))
+                .agg(F.count(F.lit(1)).alias("n"),
+                     F.avg(usable).alias("mean_probability"),
+                     F.count_if(_c(PREDICTED) == 1.0).alias("flagged"))
+                .withColumn("flagged_pct", pct(_c("flagged"), _c("n"))))

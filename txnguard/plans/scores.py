@@ -63,6 +63,11 @@ def ab_model_comparison(spark: SparkSession, tables_dir: str,
     return metrics.ab_model_comparison(scores(spark, tables_dir), *versions)
 
 
+def score_drift_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily mean probability and flagged share per model version."""
+    return metrics.score_drift_by_day(scores(spark, tables_dir))
+
+
 def scores_quality_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Repeats, missing values and out-of-domain labels per scoring run."""
     return metrics.scores_quality_check(scores(spark, tables_dir))
