@@ -166,3 +166,22 @@ def test_filter_outcomes(spark, predictions):
     assert counts["correct"] == sum(r["class"] is not None and r["class"] == r.prediction for r in rows)
     with pytest.raises(ValueError):
         filter_outcomes(predictions, "everything")
+
+
+def test_dashboard_panels_agree_with_reports(spark, sf01):
+    panels = scores.dashboard_refresh(spark, sf01)
+    headline = {r.model_version: r.value for r in
+                panels.where("panel = 'headline' AND measure = 'n'").collect()}
+    kpi = {r.model_version: r.n for r in scores.kpi_summary(spark, sf01).collect()}
+    assert headline == {k: float(v) for k, v in kpi.items()}
+    cells = panels.where("panel = 'confusion_matrix'").groupBy("model_version").sum("value").collect()
+    assert {r.model_version: r["sum(value)"] for r in cells} == headline
+
+
+def test_adhoc_sql_over_registered_outputs(spark, sf01):
+    got = scores.adhoc_sql(spark, sf01).collect()
+    exported = scores.export_predictions_csv(spark, sf01).count()
+    assert sum(r.n for r in got) == exported
+    assert len({r.reported_accuracy for r in got}) == 1
+    custom = scores.adhoc_sql(spark, sf01, "SELECT count(*) AS n FROM metrics").first()
+    assert custom.n == 6
