@@ -42,6 +42,7 @@ JOBS = {
     "schema_discovery": landing.schema_discovery,
     "landing_line_quarantine": landing.landing_line_quarantine,
     "landing_to_catalog": landing.landing_to_catalog,
+    "bi_manifest_import": landing.bi_manifest_import,
 }
 
 
@@ -63,7 +64,7 @@ TIE_FREE = [
     "evaluation_metrics", "confusion_matrix", "fraud_by_amount_range", "kpi_summary",
     "threshold_sweep", "probability_calibration", "scores_quality_check", "score_drift_by_day",
     "export_predictions_csv", "export_metrics_csv", "normalize_columns", "schema_discovery",
-    "landing_line_quarantine", "landing_to_catalog", "late_arrival_report",
+    "landing_line_quarantine", "landing_to_catalog", "late_arrival_report", "bi_manifest_import",
 ]
 
 
