@@ -156,3 +156,16 @@ def test_case_collisions_are_rejected(spark):
     df = spark.createDataFrame([Row(Class=1, extra=2)]).withColumnRenamed("extra", "CLASS")
     with pytest.raises(ValueError):
         normalize_column_names(df)
+
+
+def test_hot_key_keeps_its_latest_row(spark):
+    """One txn_id holding most rows (spread over many partitions) still reduces to its latest row."""
+    import datetime as dt
+
+    base = dt.datetime(2024, 3, 5)
+    hot = [raw_row(7, "10", 0.1, "0.2", float(i), 0, base + dt.timedelta(seconds=i)) for i in range(3000)]
+    cold = [raw_row(100 + i, "10", 0.1, "0.2", 1.0, 0, base) for i in range(1000)]
+    df = spark.createDataFrame(hot + cold, RAW_SCHEMA).repartition(16)
+    got = {r.txn_id: r for r in latest_per_key(df, with_counts=True).collect()}
+    assert len(got) == 1001
+    assert got[7].amount == 2999.0 and got[7].versions == 3000 and got[7].stored_rows == 3000
