@@ -104,3 +104,20 @@ def test_stage_counts_add_up(spark, sf01):
     assert r.current_rows == r.valid_rows + r.dropped_rows
     assert r.valid_rows == r.train_rows + r.test_rows
     assert r.rows_read == spark.read.parquet(os.path.join(sf01, "card_txns.parquet")).count()
+
+
+def test_saved_model_scoring_agrees_with_hold_out_scores(spark, sf01):
+    held_out = {r.txn_id: r for r in model.forest_score(spark, sf01).collect()}
+    everything = {r.txn_id: r for r in model.score_with_saved_model(spark, sf01).collect()}
+    assert set(held_out) <= set(everything)
+    assert len(everything) == transactions.stage_row_counts(spark, sf01).first().valid_rows
+    for key, r in held_out.items():
+        assert math.isclose(r.fraud_probability, everything[key].fraud_probability, abs_tol=1e-9)
+        assert r.prediction == everything[key].prediction
+
+
+def test_retrain_scores_exactly_the_later_window(spark, sf01, valid):
+    got = model.retrain_on_window(spark, sf01, train_window=(0, 1_814_400), score_window=(1_814_400, 2_419_200))
+    window = valid.where((F.col("time_seconds") >= 1_814_400) & (F.col("time_seconds") < 2_419_200))
+    assert sorted(r.txn_id for r in got.select("txn_id").collect()) == \
+        sorted(r.txn_id for r in window.select("txn_id").collect())
