@@ -24,15 +24,19 @@ CAPTURE_START = dt.datetime(2024, 3, 4, 0, 0, 0, tzinfo=dt.timezone.utc)
 DEFAULT_QUANTILES = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
 
 
-def class_balance(raw: DataFrame, label: str = LABEL) -> DataFrame:
-    """All stored rows, frauds, normal rows and unlabeled rows, before any cleaning."""
+def class_count_columns(label: str = LABEL) -> list[Column]:
     y = F.col(label)
-    return raw.agg(
+    return [
         F.count(F.lit(1)).alias("total"),
         F.count_if(y == 1).alias("fraud"),
         F.count_if(y == 0).alias("normal"),
         F.count_if(y.isNull() | ~y.isin(0, 1)).alias("unlabeled"),
-    )
+    ]
+
+
+def class_balance(raw: DataFrame, label: str = LABEL) -> DataFrame:
+    """All stored rows, frauds, normal rows and unlabeled rows, before any cleaning."""
+    return raw.agg(*class_count_columns(label))
 
 
 def event_time(seconds: Column, start: dt.datetime = CAPTURE_START) -> Column:

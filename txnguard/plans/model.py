@@ -11,7 +11,7 @@ from txnguard.plans.common import latest_model, output_folder, read_table, save_
 from txnguard.session import join_path
 from txnguard.sinks import exports
 from txnguard.sources.catalog import catalog_scan, register_table
-from txnguard.sources.schema import schema_report
+from txnguard.sources.schema import schema_count_columns, schema_report_from_counts
 
 TXNS = "card_txns"
 FOREST = "fraud-forest"
@@ -115,8 +115,12 @@ def train_and_evaluate(spark: SparkSession, tables_dir: str, out: str | None = N
     register_table(spark, table, join_path(tables_dir, f"{TXNS}.parquet"), "parquet")
     txns = catalog_scan(spark, table)
 
-    schema_report(txns).write.parquet(join_path(out, "reports", "schema"))
-    profiling.class_balance(txns).write.parquet(join_path(out, "reports", "class_balance"))
+    # Schema and class counts before cleaning, in one pass over the raw table.
+    counts_path = join_path(out, "reports", "_counts")
+    txns.agg(*schema_count_columns(txns.schema), *profiling.class_count_columns()).write.parquet(counts_path)
+    counts = spark.read.parquet(counts_path)
+    schema_report_from_counts(counts, txns.schema).write.parquet(join_path(out, "reports", "schema"))
+    counts.select("total", "fraud", "normal", "unlabeled").write.parquet(join_path(out, "reports", "class_balance"))
 
     clean_path = join_path(out, "clean_feature_table")
     cleaning.clean_feature_table(txns).write.parquet(clean_path)
