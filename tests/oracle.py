@@ -60,7 +60,10 @@ def _key(row: tuple):
         if isinstance(v, bool):
             return (1, str(v))
         if isinstance(v, (int, float)):
-            return (2, f"{float(v):.6e}")
+            # Whole numbers sort exactly (ids); fractions at 12 significant digits,
+            # so tiny differences between engines do not reorder rows.
+            f = float(v)
+            return (2, f if f.is_integer() else float(f"{f:.12g}"))
         if isinstance(v, tuple):
             return (3, repr(tuple(k(x) for x in v)))
         return (4, repr(v))

@@ -36,6 +36,7 @@ JOBS = {
     "rescore_with_corrected_labels": scores.rescore_with_corrected_labels,
     "scores_quality_check": scores.scores_quality_check,
     "score_drift_by_day": scores.score_drift_by_day,
+    "merchant_detection_report": scores.merchant_detection_report,
     "export_predictions_csv": scores.export_predictions_csv,
     "export_metrics_csv": scores.export_metrics_csv,
     "normalize_columns": landing.normalize_columns,

@@ -349,3 +349,23 @@ def score_drift_by_day(scores: DataFrame) -> DataFrame:
                      F.avg(usable).alias("mean_probability"),
                      F.count_if(_c(PREDICTED) == 1.0).alias("flagged"))
                 .withColumn("flagged_pct", pct(_c("flagged"), _c("n"))))
+
+
+def merchant_detection_report(scores: DataFrame, merchants: DataFrame, key: str = "txn_id",
+                              merchant: str = "merchant_id") -> DataFrame:
+    """Per model version and merchant: scored rows, frauds, detections, false
+    alarms, detection rate and false-positive rate.
+
+    ``merchants`` holds one row per key with its merchant (the current
+    transaction's).  Scored rows whose key has no merchant are left out.
+    The join is on the transaction key, which no merchant skews; the
+    per-merchant counts are aggregated partially before their shuffle, so
+    a merchant holding a large share of rows is reduced on every partition.
+    """
+    rows = scored_rows(scores).join(merchants.select(key, merchant), key, "inner")
+    cells = rows.groupBy(VERSION, merchant).agg(*confusion_counts())
+    tp, fp, fn, tn = _c("tp"), _c("fp"), _c("fn"), _c("tn")
+    return cells.select(VERSION, merchant, (tp + fp + fn + tn).alias("n"), (tp + fn).alias("frauds"),
+                        tp.alias("detected"), fp.alias("false_alarms"),
+                        pct(tp, tp + fn).alias("detection_rate_pct"),
+                        pct(fp, fp + tn).alias("false_positive_rate_pct"))

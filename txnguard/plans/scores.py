@@ -80,6 +80,13 @@ def rescore_with_corrected_labels(spark: SparkSession, tables_dir: str) -> DataF
     return metrics.rescore_with_corrected_labels(scores(spark, tables_dir), current)
 
 
+def merchant_detection_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Detections and false alarms of each model version per merchant."""
+    txns = read_table(spark, tables_dir, TXNS).select(KEY, LOADED_AT, "merchant_id")
+    merchants = latest_per_key(txns).select(KEY, "merchant_id")
+    return metrics.merchant_detection_report(scores(spark, tables_dir), merchants)
+
+
 def version_metrics(df: DataFrame, version: str) -> DataFrame:
     return (metrics.evaluation_metrics(df.where(F.col(metrics.VERSION) == version))
                    .select("metric", "value"))
