@@ -110,7 +110,8 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     """
     named = stage(text_names(stage(cut_blocks(docs), "blocks")), "text-names")
     best = F.max(F.struct(F.col("doc_id").isNotNull(), F.col("doc_id").alias("id"), F.col("row").alias("row")))
-    groups = named.groupBy("blocks", "name").agg(best.alias("best"), F.count("*").alias("group_size"))
+    # Stored, so that Spark may split a large group when it joins the result to the documents.
+    groups = stage(named.groupBy("blocks", "name").agg(best.alias("best"), F.count("*").alias("group_size")), "groups")
     return named.join(groups, ["blocks", "name"]).select(
         "doc_id", "digest", F.col("best.id").alias("keep_id"), "group_size",
         (F.col("row") == F.col("best.row")).alias("kept"))
