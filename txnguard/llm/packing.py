@@ -30,7 +30,7 @@ class WordTokens(dict):
     white space is encoded once and remembered.
     """
 
-    def __init__(self, tokenizer: str, remembered: int = 500_000):
+    def __init__(self, tokenizer: str, remembered: int = 800_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
         from tokenizers import Tokenizer
 
@@ -42,7 +42,7 @@ class WordTokens(dict):
         words = text.encode("utf-8").split()
         if len(self) > self.remembered:
             self.clear()
-        if new := list(set(words) - self.keys()):
+        if new := [w for w in set(words) if w not in self]:
             found = self.tokenizer.encode_batch([w.decode("utf-8") for w in new], add_special_tokens=False)
             self.update(zip(new, (np.array(e.ids, "<u4").tobytes() for e in found)))
         return b"".join([*map(self.__getitem__, words), np.uint32(end_id).astype("<u4").tobytes()])
