@@ -59,9 +59,12 @@ def parse_whole_number_text(c) -> Column:
     """Decimal or exponent text to bigint when its value is a whole number in
     bigint range (``1.2345e+05`` is 123450, ``86400.0`` is 86400)."""
     t = trim_ascii(c)
-    # decimal(38, 18) holds every bigint exactly and keeps fractions visible.
-    d = t.try_cast("decimal(38,18)")
-    return F.when(t.rlike(DECIMAL_TEXT) & (d == F.floor(d)), d.try_cast("bigint"))
+    # Whole if the exponent moves every digit but trailing zeros before the point.
+    exponent = F.when(t.rlike("[eE]"), F.regexp_extract(t, "[eE]([+-]?[0-9]+)$", 1).try_cast("int")).otherwise(0)
+    digits = F.regexp_replace(F.regexp_extract(t, r"^[+-]?([0-9.]*)", 1), r"\.", "")
+    kept = F.length(F.regexp_replace(digits, "0+$", ""))
+    whole = (kept == 0) | (exponent - F.length(F.regexp_extract(t, r"\.([0-9]*)", 1)) + F.length(digits) - kept >= 0)
+    return F.when(t.rlike(DECIMAL_TEXT) & whole, t.try_cast("decimal(38,18)").try_cast("bigint"))
 
 
 def amount_log(amount) -> Column:

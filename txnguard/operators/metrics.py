@@ -85,9 +85,8 @@ def pct(numerator: Column, denominator: Column) -> Column:
 
 def confusion_cells(scores: DataFrame, group: tuple[str, ...] = (VERSION,),
                     actual: str = ACTUAL, predicted: str = PREDICTED) -> DataFrame:
-    """(group..., tp, fp, fn, tn) over scored rows."""
-    rows = scored_rows(scores, actual, predicted)
-    return rows.groupBy(*group).agg(*confusion_counts(actual, predicted))
+    """(group..., tp, fp, fn, tn) over distinct rows; a group without a scored row has four zeros."""
+    return scores.dropDuplicates().groupBy(*group).agg(*confusion_counts(actual, predicted))
 
 
 def confusion_matrix(scores: DataFrame, group: tuple[str, ...] = (VERSION,),

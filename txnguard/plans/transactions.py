@@ -128,10 +128,10 @@ def load_increment(target: KeyedTable, source: DataFrame, until: int | None = No
     A run stopped before its commit leaves no trace and is simply redone.
     """
     mark = target.high_water_mark()
-    loaded = F.unix_micros(F.col(LOADED_AT))
-    batch = source if mark is None else source.where(loaded > F.lit(mark))
+    loaded = F.col(LOADED_AT)  # compared as it is stored, so the scan skips older files
+    batch = source if mark is None else source.where(loaded > F.timestamp_micros(F.lit(mark)))
     if until is not None:
-        batch = batch.where(loaded <= F.lit(until))
+        batch = batch.where(loaded <= F.timestamp_micros(F.lit(until)))
     batch = batch.persist()
     try:
         new_mark = batch.agg(F.max(loaded)).first()[0]

@@ -17,6 +17,8 @@ def _check(name: str) -> str:
 
 
 DEFAULT_DATABASE = "default"
+#: Marks the tables declared here.
+OWN_TABLE = "txnguard.registered"
 
 
 def _qualified(database: str | None, table: str) -> str:
@@ -33,13 +35,16 @@ def register_table(spark: SparkSession, table: str, path: str, format_: str = "p
                    database: str | None = None) -> str:
     """Declares an external table over files and returns its qualified name.
 
-    Re-registering a name points it at the new files; dropping an external
-    table removes only its definition, never the files.
+    Re-registering a name points it at the new files.  Only tables declared here are
+    replaced; a name that any other table has raises an error.
     """
     if database and database != DEFAULT_DATABASE:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{_check(database)}`")
     name = _qualified(database, table)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    if spark.catalog.tableExists(name.replace("`", "")):
+        if not any(r.key == OWN_TABLE for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()):
+            raise ValueError(f"{name} exists and was not registered by this library")
+        spark.sql(f"DROP TABLE {name}")
     columns = ""
     if schema is not None:
         columns = "(" + ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields) + ")"
@@ -47,7 +52,8 @@ def register_table(spark: SparkSession, table: str, path: str, format_: str = "p
     opts_sql = ""
     if opts:
         opts_sql = " OPTIONS (" + ", ".join(f"{_quote(k)} {_quote(str(v))}" for k, v in opts.items()) + ")"
-    spark.sql(f"CREATE TABLE {name} {columns} USING {_check(format_)}{opts_sql} LOCATION {_quote(path)}")
+    spark.sql(f"CREATE TABLE {name} {columns} USING {_check(format_)}{opts_sql} LOCATION {_quote(path)} "
+              f"TBLPROPERTIES ('{OWN_TABLE}' = 'true')")
     return name
 
 

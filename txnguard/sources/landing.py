@@ -25,7 +25,8 @@ CANONICAL = ["time"] + [f"v{i}" for i in range(1, 29)] + ["amount", "class"]
 FIELD_COUNT = len(CANONICAL)
 # One field after its leading comma: a double-quoted field ("" is a quote inside it) or
 # anything up to the next comma.  Applied to "," + line, it reads the fields left to right.
-CSV_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
+# The inner runs never give back what they matched, so a field may be of any length.
+CSV_FIELD = r',("(?:[^"]++|"")*+"|[^,]*+)'
 TYPED_COLUMNS = ["time_seconds"] + [f"v{i}" for i in range(1, 29)] + ["amount", "class"]
 REASONS = ["empty", "header", "field_count", "bad_value"]
 
