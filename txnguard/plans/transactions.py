@@ -134,7 +134,7 @@ def load_increment(target: KeyedTable, source: DataFrame, until: int | None = No
         batch = batch.where(loaded <= F.timestamp_micros(F.lit(until)))
     batch = batch.persist()
     try:
-        new_mark = batch.agg(F.max(loaded)).first()[0]
+        new_mark = batch.agg(F.max(F.unix_micros(loaded))).first()[0]
         if new_mark is None:
             return None
         target.merge(batch, mark=int(new_mark))
