@@ -14,35 +14,32 @@ its own partial aggregate as above.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnguard.operators.columns import KEY, LOADED_AT
 
 
 def latest_per_key(df: DataFrame, key: str = KEY, order: str = LOADED_AT,
-                   with_counts: bool = False) -> DataFrame:
+                   with_counts: bool = False, extra: tuple[Column, ...] = ()) -> DataFrame:
     """Per ``key`` the row with the greatest ``order`` value.
 
     Rows tied on ``order`` are resolved by the remaining columns, so the
     choice is deterministic.  With ``with_counts`` two columns are added:
     ``versions`` (distinct rows seen for the key; NaN equals NaN and null
-    equals null) and ``stored_rows`` (all rows, repeats included).
+    equals null) and ``stored_rows`` (all rows, repeats included).  Without it,
+    ``extra`` aggregates over each key's rows become the last columns.
     """
     cols = df.columns
     others = [c for c in cols if c not in (key, order)]
     latest = F.max(F.struct(F.col(order), *[F.col(c) for c in others])).alias("_latest")
     if with_counts:
         # Exact repeats collapse here; grouping keys treat NaN as equal to NaN.
-        distinct_rows = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-        reduced = distinct_rows.groupBy(key).agg(
-            latest, F.count(F.lit(1)).alias("versions"), F.sum("_copies").alias("stored_rows"))
-    else:
-        reduced = df.groupBy(key).agg(latest)
+        df = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+        extra = (F.count(F.lit(1)).alias("versions"), F.sum("_copies").alias("stored_rows"))
+    reduced = df.groupBy(key).agg(latest, *extra)
     out = [F.col(key) if c == key else F.col(f"_latest.{c}").alias(c) for c in cols]
-    if with_counts:
-        out += [F.col("versions"), F.col("stored_rows")]
-    return reduced.select(*out)
+    return reduced.select(*out, *reduced.columns[2:])
 
 
 def current_transactions(raw: DataFrame, key: str = KEY, order: str = LOADED_AT) -> DataFrame:

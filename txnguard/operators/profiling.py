@@ -40,20 +40,23 @@ def class_balance(raw: DataFrame, label: str = LABEL) -> DataFrame:
 
 
 def event_time(seconds: Column, start: dt.datetime = CAPTURE_START) -> Column:
-    """Capture start plus a count of seconds, as a timestamp."""
-    start_us = int(start.timestamp()) * 1_000_000
-    return F.timestamp_micros(F.lit(start_us) + seconds * F.lit(1_000_000))
+    """Capture start plus a count of seconds, as a timestamp; null beyond what a timestamp can hold."""
+    since_epoch = F.try_add(seconds, F.lit(int(start.timestamp())))
+    return F.timestamp_micros(F.try_multiply(since_epoch, F.lit(1_000_000)))
 
 
 def late_arrival_report(raw: DataFrame, start: dt.datetime = CAPTURE_START,
                         late_s: float = 3600.0, very_late_s: float = 86400.0) -> DataFrame:
     """Per event date: rows, rows landing over an hour and over a day late, worst delay."""
     seconds = F.col(f"{TIME_STRUCT}.long")
-    start_us = int(start.timestamp()) * 1_000_000
-    event_us = F.lit(start_us) + seconds * F.lit(1_000_000)
-    delay = (F.unix_micros(F.col(LOADED_AT)) - event_us).cast("double") / 1e6
-    # The UTC date from whole days since the epoch, whatever the session time zone.
-    event_date = F.date_from_unix_date(F.floor(event_us / F.lit(86_400_000_000)).cast("int"))
+    start_s = int(start.timestamp())
+    landed_us = F.unix_micros(F.col(LOADED_AT)) - F.lit(start_s * 1_000_000)
+    exact_us = F.try_subtract(landed_us, F.try_multiply(seconds, F.lit(1_000_000)))  # null if seconds are out of range
+    delay = F.coalesce(exact_us / F.lit(1e6), landed_us / F.lit(1e6) - seconds.cast("double"))
+    # The UTC date from whole days since the epoch, whatever the session time zone.  A time
+    # outside the years 1 to 9999 has no date.
+    days = F.floor((seconds.cast("double") + start_s) / 86_400)
+    event_date = F.when(days.between(-719_162, 2_932_896), F.date_from_unix_date(days.cast("int")))
     rows = raw.where(seconds.isNotNull()).select(event_date.alias("event_date"), delay.alias("delay"))
     return rows.groupBy("event_date").agg(
         F.count(F.lit(1)).alias("n"),
@@ -101,12 +104,12 @@ def stage_row_counts(raw: DataFrame, test_fraction: float = 0.2, seed: int = 42)
     row carries how many stored rows it stands for), so the raw table is
     scanned once and no second aggregate has to be joined in.
     """
-    current = latest_per_key(raw, with_counts=True)
+    current = latest_per_key(raw, extra=(F.count(F.lit(1)).alias("stored_rows"),))
     clean = repair_rows(current, keep=("stored_rows",))
     valid = F.col("is_valid")
     test = is_test(KEY, test_fraction, seed)
     return clean.agg(
-        F.sum("stored_rows").alias("rows_read"),
+        F.coalesce(F.sum("stored_rows"), F.lit(0)).alias("rows_read"),
         F.count(F.lit(1)).alias("current_rows"),
         F.count_if(valid).alias("valid_rows"),
         F.count_if(~valid).alias("dropped_rows"),

@@ -8,8 +8,9 @@ import uuid
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from txnguard.session import join_path, work_dir
+from txnguard.session import durable_dir, join_path, work_dir
 from txnguard.sinks.files import list_names, qualify, read_text_file, write_text_file
 
 
@@ -28,7 +29,7 @@ def output_folder(spark: SparkSession, name: str) -> str:
 
 
 def models_root(spark: SparkSession) -> str:
-    return join_path(work_dir(spark), "models")
+    return join_path(durable_dir(spark), "models")
 
 
 def save_model(spark: SparkSession, model: PipelineModel, name: str, source: str,
@@ -60,5 +61,20 @@ def latest_model(spark: SparkSession, name: str, source: str, root: str | None =
     return None
 
 
+def put_in_service(spark: SparkSession, path: str, name: str, root: str | None = None) -> None:
+    """Records that the saved model at ``path`` is the one to score with, under a name of the service."""
+    folder = join_path(root or models_root(spark), "_in_service", name)
+    write_text_file(spark, join_path(folder, f"{time.time_ns():020d}.json"), json.dumps({"path": path}))
+
+
+def model_in_service(spark: SparkSession, name: str, root: str | None = None) -> str | None:
+    """Path of the saved model that was last put in service, by this or an earlier application."""
+    folder = join_path(root or models_root(spark), "_in_service", name)
+    records = [n for n in list_names(spark, folder) if n.endswith(".json")]
+    return json.loads(read_text_file(spark, join_path(folder, records[-1])))["path"] if records else None
+
+
 def source_id(spark: SparkSession, tables_dir: str) -> str:
-    return qualify(spark, tables_dir)
+    """Names the transactions a model learns from: their folder, how many rows it holds and when the last one landed."""
+    rows, last = read_table(spark, tables_dir, "card_txns").agg(F.count("*"), F.max(F.unix_micros("ingested_at"))).first()
+    return f"{qualify(spark, tables_dir)}#{rows}-{last}"

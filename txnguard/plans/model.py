@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnguard.operators import cleaning, features, forest, metrics, profiling, split
-from txnguard.operators.columns import AMOUNT, KEY, TIME_SECONDS
-from txnguard.plans.common import latest_model, output_folder, read_table, save_model, source_id
+from txnguard.operators import cleaning, drift, features, forest, metrics, profiling, split
+from txnguard.operators.columns import AMOUNT, FEATURES, KEY, LABEL, TIME_SECONDS
+from txnguard.plans.common import (latest_model, output_folder, put_in_service, read_table, save_model,
+                                   source_id)
 from txnguard.session import join_path
 from txnguard.sinks import exports
+from txnguard.sources import landing
 from txnguard.sources.catalog import catalog_scan, register_table
 from txnguard.sources.schema import schema_count_columns, schema_report_from_counts
 
@@ -21,6 +23,17 @@ def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.clean_feature_table(read_table(spark, tables_dir, TXNS))
 
 
+def _stored_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The clean feature table, written once for jobs that read it several times."""
+    out = output_folder(spark, "clean")
+    _clean(spark, tables_dir).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def _within(valid: DataFrame, window: tuple[int, int]) -> DataFrame:
+    return valid.where((F.col(TIME_SECONDS) >= window[0]) & (F.col(TIME_SECONDS) < window[1]))
+
+
 def assemble_feature_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(txn_id, features): the 32 features of every usable current transaction."""
     return features.feature_array(_clean(spark, tables_dir))
@@ -33,7 +46,7 @@ def feature_scaling_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def scaled_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each usable row's features divided by their standard deviations."""
-    return features.scaled_features(_clean(spark, tables_dir))
+    return features.scaled_features(_stored_clean(spark, tables_dir))
 
 
 def train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -91,13 +104,74 @@ def retrain_on_window(spark: SparkSession, tables_dir: str,
                       settings: forest.ForestSettings = forest.ForestSettings()) -> DataFrame:
     """Fits on an earlier time window, saves the model as a new version and
     scores the valid rows of a later window."""
-    valid = _clean(spark, tables_dir).where(F.col("is_valid"))
-    t = F.col(TIME_SECONDS)
-    train = valid.where((t >= train_window[0]) & (t < train_window[1]))
-    scored = valid.where((t >= score_window[0]) & (t < score_window[1]))
-    model = forest.fit_forest(train, settings)
+    valid = _stored_clean(spark, tables_dir).where(F.col("is_valid"))
+    model = forest.fit_forest(_within(valid, train_window), settings)
     save_model(spark, model, f"{FOREST}-window-{train_window[0]}-{train_window[1]}", source_id(spark, tables_dir))
-    return forest.score(model, scored)
+    return forest.score(model, _within(valid, score_window))
+
+
+def retrain_and_promote(spark: SparkSession, tables_dir: str,
+                        current_window: tuple[int, int] = (0, 1_209_600),
+                        retrained_window: tuple[int, int] = (0, 1_814_400),
+                        score_window: tuple[int, int] = (1_814_400, 2_419_200),
+                        most_false_positives_pct: float = 2.0,
+                        settings: forest.ForestSettings = forest.ForestSettings()) -> DataFrame:
+    """Retrains the forest, compares it with the current one on a later window and puts the better one in service.
+
+    The retrained model is taken if it detects more frauds and flags fewer than ``most_false_positives_pct`` of
+    the normal rows.  Both are saved; ``plans.common.model_in_service(spark, FOREST)`` finds the chosen one
+    from any later application.  Returns one row per model with its counts and rates.
+    """
+    valid = _stored_clean(spark, tables_dir).where(F.col("is_valid"))
+    source, paths, reports = source_id(spark, tables_dir), {}, []
+    for name, window in (("current", current_window), ("retrained", retrained_window)):
+        model = forest.fit_forest(_within(valid, window), settings)
+        paths[name] = save_model(spark, model, f"{FOREST}-window-{window[0]}-{window[1]}", source)
+        fraud, flagged = F.col(LABEL) == 1, F.col("prediction") == 1.0
+        reports.append(forest.score(model, _within(valid, score_window)).agg(
+            F.lit(name).alias("model"), F.count("*").alias("n"), F.count_if(fraud).alias("frauds"),
+            F.count_if(fraud & flagged).alias("tp"), F.count_if(~fraud & flagged).alias("fp")))
+    counts = reports[0].unionByName(reports[1]).select(
+        "*", F.try_divide(100.0 * F.col("tp"), F.col("frauds")).alias("detection_rate_pct"),
+        F.try_divide(100.0 * F.col("fp"), F.col("n") - F.col("frauds")).alias("false_positive_rate_pct"))
+    rows = {r.model: r for r in counts.collect()}  # two rows
+    old, new = rows["current"], rows["retrained"]
+    better = (None not in (old.detection_rate_pct, new.detection_rate_pct, new.false_positive_rate_pct)
+              and new.false_positive_rate_pct < most_false_positives_pct
+              and new.detection_rate_pct > old.detection_rate_pct)
+    chosen = "retrained" if better else "current"
+    put_in_service(spark, paths[chosen], FOREST)
+    return spark.createDataFrame([(*r, r.model == chosen) for r in (old, new)],
+                                 "model string, n long, frauds long, tp long, fp long, detection_rate_pct double, "
+                                 "false_positive_rate_pct double, in_service boolean")
+
+
+def feature_drift_report(spark: SparkSession, tables_dir: str, train_window: tuple[int, int] = (0, 1_814_400),
+                         later_window: tuple[int, int] = (1_814_400, 2_419_200)) -> DataFrame:
+    """How far each feature has moved between the training window and a later one."""
+    return drift.feature_drift(_clean(spark, tables_dir).where(F.col("is_valid")), train_window, later_window)
+
+
+def score_uploads(spark: SparkSession, folder: str, model_path: str, out: str | None = None) -> DataFrame:
+    """Scores the transactions of every CSV file under ``folder`` with a saved model.
+
+    Writes the predictions as CSV with a header, and every line that is not scored, with the reason, as
+    Parquet.  A line is scored if none of its features is missing; its class plays no part.  Returns the predictions.
+    """
+    out = out or output_folder(spark, "score_uploads")
+    parsed_path = join_path(out, "_parsed")
+    landing.classify_lines(landing.whole_files_to_lines(landing.read_whole_files(spark, folder))).write.parquet(parsed_path)
+    parsed = cleaning.with_features(spark.read.parquet(parsed_path))
+    complete = F.col("is_data") & F.forall(F.array(*(F.col(c).cast("double") for c in FEATURES)),
+                                           lambda x: x.isNotNull() & ~F.isnan(x))
+    (parsed.where(~complete & (F.col("line_no") > 1))
+     .select("file_path", "line_no", F.coalesce("reason", F.lit("missing_value")).alias("reason"), "line")
+     .write.parquet(join_path(out, "not_scored")))
+    scored = forest.score(forest.load(model_path), parsed.where(complete), key="file_path", keep=(TIME_SECONDS, AMOUNT))
+    scored = scored.select("file_path", TIME_SECONDS, AMOUNT, LABEL, "fraud_probability", "prediction")
+    path = join_path(out, "predictions")
+    exports.write_exact_csv(scored, path)
+    return exports.read_exact_csv(spark, path, scored.schema)
 
 
 def train_and_evaluate(spark: SparkSession, tables_dir: str, out: str | None = None,
@@ -150,12 +224,15 @@ def train_and_evaluate(spark: SparkSession, tables_dir: str, out: str | None = N
 
 __all__ = [
     "assemble_feature_vectors",
+    "feature_drift_report",
     "feature_scaling_stats",
     "fit_and_save",
     "forest_score",
     "forest_train",
+    "retrain_and_promote",
     "retrain_on_window",
     "scaled_features",
+    "score_uploads",
     "score_with_saved_model",
     "train_and_evaluate",
     "train_test_split",

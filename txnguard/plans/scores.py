@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnguard.operators import metrics
+from txnguard.operators import history, metrics
 from txnguard.operators.columns import KEY, LOADED_AT
 from txnguard.operators.current import latest_per_key
 from txnguard.plans.common import output_folder, read_table
 from txnguard.session import join_path
 from txnguard.sinks import exports
+from txnguard.sources import manifests
 
 SCORES = "model_scores"
 TXNS = "card_txns"
@@ -22,6 +23,26 @@ def scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, SCORES)
 
 
+def publish_and_import_scores(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Publishes all exported scores under a manifest of each form, then loads what the manifests list.
+
+    Returns every stored row twice, with the form it came by.
+    """
+    exported = scores(spark, tables_dir)
+    published = exports.publish_both_forms(exported, out or output_folder(spark, "published_scores"))
+    loaded = []
+    for form, path in zip(("entries", "fileLocations"), published):
+        manifest = spark.read.text(path, wholetext=True).select(F.lit(form).alias("manifest_id"), F.col("value").alias("body"))
+        rows = manifests.load_manifest(spark, manifest, form, "csv", exports.exact_csv_options(), exported.schema)
+        loaded.append((exported.limit(0) if rows is None else rows).select(F.lit(form).alias("form"), *exported.columns))
+    return loaded[0].unionByName(loaded[1])
+
+
+def prediction_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every exported prediction with the transaction version known when it was scored."""
+    return history.prediction_lineage(scores(spark, tables_dir), read_table(spark, tables_dir, TXNS))
+
+
 def evaluation_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The job's six named metrics per model version, in long form."""
     return metrics.evaluation_metrics(scores(spark, tables_dir))

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from txnguard.functions.numeric import parse_decimal_text, weekend_flag_approx, weekend_flag_weekly
 from txnguard.functions.numeric import amount_log as amount_log_expr
-from txnguard.operators import cleaning, profiling
+from txnguard.operators import cleaning, history, profiling, velocity
 from txnguard.operators.columns import FEATURES, KEY, LOADED_AT, select_features as feature_list
 from txnguard.operators.current import current_transactions as current_rows
+from txnguard.operators.current import latest_per_key
 from txnguard.plans.common import output_folder, read_table
 from txnguard.sinks.keyed_table import KeyedTable
 from txnguard.sources.schema import schema_report as schema_report_of
@@ -104,32 +105,51 @@ def merchant_fraud_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiling.merchant_fraud_profile(raw(spark, tables_dir))
 
 
+def card_velocity_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per current transaction, count and amount of its card's transactions in the hour and day before.
+
+    The current rows are needed twice, so the few columns in use are stored once.
+    """
+    txns = raw(spark, tables_dir)
+    needed = txns.select(KEY, LOADED_AT, "card_id", cleaning.time_seconds(txns).alias("time_seconds"), "amount")
+    out = output_folder(spark, "current_by_card")
+    latest_per_key(needed).drop(LOADED_AT).write.parquet(out)
+    return velocity.card_velocity(spark.read.parquet(out))
+
+
+def transaction_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of every transaction, when it held and what it changed."""
+    return history.transaction_history(raw(spark, tables_dir))
+
+
 def stage_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows read, current, usable, dropped, training and test."""
     return profiling.stage_row_counts(raw(spark, tables_dir))
 
 
 def schedule_marks(df: DataFrame, period_days: int = 7) -> list[int]:
-    """Ends of the UTC periods (weekly by default) that the load times span,
-    as epoch microseconds: the run schedule of a backfill.  Only one
-    aggregate row reaches the driver."""
-    bounds = df.agg(F.min(F.unix_micros(LOADED_AT)).alias("lo"), F.max(F.unix_micros(LOADED_AT)).alias("hi")).first()
-    if bounds["lo"] is None:
-        return []
-    period = period_days * 86_400_000_000
-    first_end = (bounds["lo"] // period + 1) * period
-    return list(range(first_end, bounds["hi"] + period, period))
+    """Ends of the UTC periods (weekly by default) in which rows were loaded,
+    as epoch microseconds: the run schedule of a backfill.  One number per
+    period reaches the driver; a wrong load time adds one period."""
+    days = F.floor(F.unix_seconds(LOADED_AT) / (period_days * 86_400))
+    periods = df.select(days.alias("period")).where("period is not null").distinct().collect()
+    return [(r.period + 1) * period_days * 86_400_000_000 for r in sorted(periods)]
 
 
 def load_increment(target: KeyedTable, source: DataFrame, until: int | None = None) -> int | None:
     """One incremental run: rows loaded after the committed high-water mark
     (and not after ``until``) are merged by key, then the new mark is committed.
+    Rows loaded exactly at the mark are taken too, unless an earlier run took one with that key.
 
     A run stopped before its commit leaves no trace and is simply redone.
     """
     mark = target.high_water_mark()
     loaded = F.col(LOADED_AT)  # compared as it is stored, so the scan skips older files
-    batch = source if mark is None else source.where(loaded > F.timestamp_micros(F.lit(mark)))
+    batch = source
+    if mark is not None:
+        at = F.timestamp_micros(F.lit(mark))
+        batch = source.where(loaded > at).unionByName(
+            source.where(loaded == at).join(target.keys_at(at), KEY, "left_anti").select(*source.columns))
     if until is not None:
         batch = batch.where(loaded <= F.timestamp_micros(F.lit(until)))
     batch = batch.persist()
@@ -171,6 +191,7 @@ __all__ = [
     "FEATURES",
     "amount_band_quantiles",
     "amount_log",
+    "card_velocity_features",
     "class_balance",
     "clean_feature_table",
     "coerce_numeric",
@@ -185,6 +206,7 @@ __all__ = [
     "schema_report",
     "select_features",
     "stage_row_counts",
+    "transaction_history",
     "weekend_flag",
     "weekend_fraud_comparison",
 ]

@@ -51,5 +51,14 @@ def work_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def durable_dir(spark: SparkSession) -> str:
+    """The folder for what later applications need: saved models and which of them is in service.
+
+    ``spark.checkpoint.dir`` itself where it is set; :func:`work_dir` is new for every application.
+    """
+    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    return configured.rstrip("/") if configured else work_dir(spark)
+
+
 def join_path(base: str, *parts: str) -> str:
     return "/".join([base.rstrip("/")] + [p.strip("/") for p in parts])

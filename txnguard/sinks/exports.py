@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
+from txnguard.session import join_path
 from txnguard.sinks.files import list_files, read_csv, write_csv, write_text_file
 from txnguard.sources.catalog import catalog_scan, register_table
 
@@ -65,6 +67,44 @@ def publish_with_manifest(predictions: DataFrame, folder: str, manifest_path: st
     return write_text_file(spark, manifest_path, entries_manifest(files))
 
 
+#: CSV that gives back every value as it was: text with line breaks, quotes or outer white space, empty text
+#: apart from null, and microseconds.
+EXACT_CSV = {"header": "true", "escape": '"', "multiLine": "true", "ignoreLeadingWhiteSpace": "false",
+             "ignoreTrailingWhiteSpace": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
+
+def exact_csv_options() -> dict[str, str]:
+    """How to read such files.  Spark reads an empty field, quoted or not, as null if that is the null text;
+    with another one, which no value can be, only the unquoted field is null."""
+    return {**EXACT_CSV, "nullValue": uuid.uuid4().hex}
+
+
+def write_exact_csv(df: DataFrame, path: str, rows_per_file: int = 1_000_000) -> str:
+    """Writes CSV files that :func:`read_exact_csv` reads back exactly.  A file with line breaks inside
+    values is read by one task, so files are limited in size."""
+    df.write.options(**EXACT_CSV).option("maxRecordsPerFile", str(rows_per_file)).csv(path)
+    return path
+
+
+def read_exact_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    return spark.read.schema(schema).options(**exact_csv_options()).csv(path)
+
+
+def publish_both_forms(df: DataFrame, folder: str) -> tuple[str, str]:
+    """Publishes ``df`` as CSV files and as Parquet files, each with a manifest that lists every data file.
+
+    The first manifest has the ``entries`` form, the second one the ``fileLocations`` form.  The data is written
+    before its manifest.  Returns the manifests' paths.
+    """
+    spark = df.sparkSession
+    csv, parquet = join_path(folder, "csv"), join_path(folder, "parquet")
+    write_exact_csv(df, csv)
+    entries = write_text_file(spark, join_path(folder, "entries.json"), entries_manifest(list_files(spark, csv)))
+    df.write.parquet(parquet)
+    locations = file_locations_manifest(list_files(spark, parquet), "PARQUET", quote="'")
+    return entries, write_text_file(spark, join_path(folder, "file_locations.json"), locations)
+
+
 def manifest_file_rows(spark: SparkSession, manifest_path: str) -> DataFrame:
     """(url, mandatory, rows) per entry of a published manifest, rows counted by
     reading the files the manifest lists."""

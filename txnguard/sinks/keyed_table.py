@@ -22,7 +22,7 @@ from __future__ import annotations
 import json
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnguard.sinks.files import list_names, read_text_file, write_text_file
@@ -89,6 +89,11 @@ class KeyedTable:
                               "mark": max(marks) if marks else None})
 
     # -- reads ----------------------------------------------------------
+    def keys_at(self, value: Column) -> DataFrame:
+        """Keys that some committed run stored with this ordering value."""
+        paths = [c["path"] for c in self.commits()]
+        return self.spark.read.parquet(*paths).where(F.col(self.order) == value).select(self.key).distinct()
+
     def _merged(self, commits: list[dict]) -> DataFrame:
         base = self._base_number(commits)
         paths = [c["path"] for c in commits if c["kind"] == "base" and c["covers"] == base] if base else []

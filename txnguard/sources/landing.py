@@ -15,10 +15,11 @@ projection of built-in expressions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnguard.functions.numeric import DECIMAL_TEXT, INTEGER_TEXT, trim_ascii
+from txnguard.sinks.files import qualify
 
 # Column names the header must provide, in lower case and file order.
 CANONICAL = ["time"] + [f"v{i}" for i in range(1, 29)] + ["amount", "class"]
@@ -28,7 +29,7 @@ FIELD_COUNT = len(CANONICAL)
 # The inner runs never give back what they matched, so a field may be of any length.
 CSV_FIELD = r',("(?:[^"]++|"")*+"|[^,]*+)'
 TYPED_COLUMNS = ["time_seconds"] + [f"v{i}" for i in range(1, 29)] + ["amount", "class"]
-REASONS = ["empty", "header", "field_count", "bad_value"]
+REASONS = ["empty", "no_header", "header", "field_count", "bad_value"]
 
 
 def without_cr(line: Column) -> Column:
@@ -118,14 +119,16 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     for v, t in zip(vals, typed):
         bad = bad | (v.isNotNull() & (v != "") & t.isNull())
     first = F.col("line_no") == 1
+    orphan = F.col("names").isNull()  # the file's first line is missing, so its columns are unknown
     is_header = (F.col("_key") == F.array_join(F.col("names"), ",")) | (F.col("_key") == F.lit(CANONICAL_KEY))
     wrong_count = F.col("_count") != FIELD_COUNT
     reason = (F.when(first, F.lit(None).cast("string"))
                .when(F.col("_empty"), "empty")
+               .when(orphan, "no_header")
                .when(is_header, "header")
                .when(wrong_count, "field_count")
                .when(bad, "bad_value"))
-    is_data = ~first & ~F.col("_empty") & ~is_header & ~wrong_count
+    is_data = ~first & ~F.col("_empty") & ~orphan & ~is_header & ~wrong_count
     return values.select(
         "file_path", "line_no", "line", reason.alias("reason"), is_data.alias("is_data"),
         *[t.alias(name) for t, name in zip(typed, TYPED_COLUMNS)],
@@ -134,8 +137,11 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Every line with its file's header attached and classified."""
-    return classify_lines(lines.join(headers(lines), "file_path", "inner"))
+    """Every line with its file's header attached and classified.
+
+    Lines of a file without a first line are kept, for the quarantine.
+    """
+    return classify_lines(lines.join(headers(lines), "file_path", "left"))
 
 
 def typed_rows(parsed: DataFrame) -> DataFrame:
@@ -207,6 +213,19 @@ def schema_discovery(parsed: DataFrame) -> DataFrame:
                           "n_string", "n_null"))
 
 
+def relative_path(spark: SparkSession, folder: str) -> Column:
+    """The path of the file a row was read from, relative to ``folder``."""
+    root = qualify(spark, folder).rstrip("/") + "/"
+    path = F.col("_metadata.file_path")
+    return F.when(F.startswith(path, F.lit(root)), F.substring(path, len(root) + 1, 1 << 30)).otherwise(path)
+
+
+def read_whole_files(spark: SparkSession, folder: str) -> DataFrame:
+    """(file_path, value): each file under ``folder``, sub-folders included, as one row."""
+    files = spark.read.option("recursiveFileLookup", "true").text(folder, wholetext=True)
+    return files.select(relative_path(spark, folder).alias("file_path"), "value")
+
+
 def whole_files_to_lines(files: DataFrame, content: str = "value") -> DataFrame:
     """(file_path, content) rows, one per whole file, to (file_path, line_no, line, names, positions).
 

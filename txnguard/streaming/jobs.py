@@ -5,28 +5,26 @@ records which files were consumed and a restart never reads a file twice.
 Sinks are exactly-once: the file sink commits through the checkpoint, and
 ``foreachBatch`` sinks write each micro-batch to a folder named by its batch
 id and skip a batch whose folder is already complete, so a replayed batch
-cannot write twice.  State is always bounded by an event-time watermark.
+cannot write twice.  What a stream must remember for good is read from its own
+output table; window state is bounded by an event-time watermark.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from txnguard.operators import forest
 from txnguard.operators.cleaning import CLEAN_COLUMNS, repair_rows
 from txnguard.operators.columns import KEY, LABEL, LOADED_AT, TIME_STRUCT
-from txnguard.operators.profiling import CAPTURE_START
+from txnguard.operators.profiling import CAPTURE_START, event_time
 from txnguard.session import join_path
-from txnguard.sinks.files import exists, qualify
+from txnguard.sinks.files import exists
 from txnguard.sources import landing
 
 
@@ -68,7 +66,7 @@ def drain(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
-def _once_per_batch(out: str, write):
+def _once_per_batch(out: str, write, *partition_by: str):
     """A foreachBatch function that writes batch ``n`` to ``out/batch=n`` once.
 
     A batch replayed after a restart finds its folder complete and is
@@ -78,7 +76,7 @@ def _once_per_batch(out: str, write):
         folder = join_path(out, f"batch={batch_id:012d}")
         if exists(batch.sparkSession, join_path(folder, "_SUCCESS")):
             return
-        write(batch, batch_id).write.mode("overwrite").parquet(folder)
+        write(batch, batch_id).write.mode("overwrite").partitionBy(*partition_by).parquet(folder)
     return run
 
 
@@ -103,51 +101,35 @@ def start_scoring(stream: DataFrame, model_path: str, output: str, checkpoint: s
 
 # -- alerts ----------------------------------------------------------------
 
-ALERT_SCHEMA = ("txn_id long, first_flagged_at timestamp, fraud_probability double, amount double, "
-                "card_id long, merchant_id long")
-ALERT_STATE = "first_flagged_at timestamp"
+ALERT_COLUMNS = ("txn_id", "first_flagged_at", "fraud_probability", "amount", "card_id", "merchant_id")
 
 
-def _first_alert(horizon_ms: int):
-    def run(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        rows = pd.concat(list(batches), ignore_index=True)
-        if state.exists or rows.empty:
-            return
-        first = rows.sort_values(["first_flagged_at", "fraud_probability"], kind="mergesort").iloc[[0]]
-        at = pd.Timestamp(first["first_flagged_at"].iloc[0])
-        state.update((at.to_pydatetime(),))
-        state.setTimeoutTimestamp(int(at.value // 1_000_000) + horizon_ms)
-        yield first[["txn_id", "first_flagged_at", "fraud_probability", "amount", "card_id", "merchant_id"]]
-    return run
+def _earlier(spark: SparkSession, output: str, batch_id: int, schema: StructType) -> DataFrame:
+    """What the batches before ``batch_id`` have written to ``output``; its own earlier attempt is left out."""
+    if not exists(spark, output):
+        return spark.createDataFrame([], schema)
+    stored = spark.read.schema(StructType([*schema.fields, StructField("batch", LongType())])).parquet(output)
+    return stored.where(F.col("batch") < batch_id).drop("batch")
 
 
-def start_alerts(stream: DataFrame, model_path: str, output: str, checkpoint: str,
-                 horizon: dt.timedelta = dt.timedelta(days=14)) -> StreamingQuery:
+def start_alerts(stream: DataFrame, model_path: str, output: str, checkpoint: str) -> StreamingQuery:
     """One alert per transaction, raised at its first flagged arrival.
 
-    Flagged arrivals are grouped by txn_id in a stateful operator that
-    remembers alerted transactions until the watermark on the load time has
-    passed the first alert by ``horizon``, which must exceed the longest
-    gap between versions of one transaction (corrections land up to ten
-    days later).  Within a micro-batch the earliest arrival wins.
+    Each micro-batch takes the earliest flagged arrival of every transaction and leaves out those that the alerts
+    table has already, however long ago.  So no state expires, and only the table's ids are read.
     """
     model = PipelineModel.load(model_path)
-    keep = (LOADED_AT, "amount", "card_id", "merchant_id")
-    flagged = (scored_stream(stream, model, keep=keep)
+    flagged = (scored_stream(stream, model, keep=(LOADED_AT, "amount", "card_id", "merchant_id"))
                .where(F.col("prediction") == 1.0)
-               .select(KEY, F.col(LOADED_AT).alias("first_flagged_at"), "fraud_probability",
-                       "amount", "card_id", "merchant_id"))
-    horizon_ms = int(horizon.total_seconds() * 1000)
-    alerts = (flagged.withWatermark("first_flagged_at", f"{int(horizon.total_seconds())} seconds")
-                     .groupBy(KEY)
-                     .applyInPandasWithState(_first_alert(horizon_ms), ALERT_SCHEMA, ALERT_STATE,
-                                             "append", GroupStateTimeout.EventTimeTimeout))
-    return (alerts.writeStream.format("parquet").outputMode("append")
-                  .option("checkpointLocation", checkpoint)
-                  .trigger(availableNow=True).start(output))
+               .withColumnRenamed(LOADED_AT, "first_flagged_at").select(*ALERT_COLUMNS))
+
+    def new_alerts(batch: DataFrame, batch_id: int) -> DataFrame:
+        first = batch.groupBy(KEY).agg(F.min(F.struct(*ALERT_COLUMNS[1:])).alias("first")).select(KEY, "first.*")
+        return first.join(_earlier(batch.sparkSession, output, batch_id, batch.schema).select(KEY), KEY, "left_anti")
+
+    return (flagged.writeStream.option("checkpointLocation", checkpoint)
+                   .foreachBatch(_once_per_batch(output, new_alerts))
+                   .trigger(availableNow=True).start())
 
 
 # -- hourly counts ---------------------------------------------------------
@@ -162,9 +144,8 @@ def start_hourly_counts(stream: DataFrame, output: str, checkpoint: str,
     window is its current value (see ``read_hourly_counts``).
     """
     seconds = F.col(f"{TIME_STRUCT}.long")
-    start_us = int(start.timestamp()) * 1_000_000
     rows = (stream.where(seconds.isNotNull())
-                  .select(F.timestamp_micros(F.lit(start_us) + seconds * 1_000_000).alias("event_time"),
+                  .select(event_time(seconds, start).alias("event_time"),
                           F.col(LABEL)))
     counts = (rows.withWatermark("event_time", f"{int(lateness.total_seconds())} seconds")
                   .groupBy(F.window("event_time", "1 hour"))
@@ -193,35 +174,35 @@ def read_hourly_counts(spark: SparkSession, output: str) -> DataFrame:
 
 # -- de-duplication --------------------------------------------------------
 
-def start_dedupe(stream: DataFrame, output: str, checkpoint: str,
-                 delay: dt.timedelta = dt.timedelta(days=1)) -> StreamingQuery:
+def start_dedupe(stream: DataFrame, output: str, checkpoint: str) -> StreamingQuery:
     """Passes each distinct row once; repeated loads are dropped, corrections pass.
 
-    Rows are compared on all columns (NaN equals NaN, null equals null).
-    The load time is part of the compared row and carries the watermark, so
-    a row's state is dropped once the stream has moved ``delay`` past it;
-    ``delay`` must cover how far out of load-time order rows arrive.
+    Rows are compared on all columns (NaN equals NaN, null equals null) with those of the same load days that
+    have passed already.  The output is stored by load day, so only these days are read, and a row
+    that arrives late is neither lost nor passed twice.
     """
-    deduped = (stream.withWatermark(LOADED_AT, f"{int(delay.total_seconds())} seconds")
-                     .dropDuplicates())
-    return (deduped.writeStream.format("parquet").outputMode("append")
-                   .option("checkpointLocation", checkpoint)
-                   .trigger(availableNow=True).start(output))
+    def new_rows(batch: DataFrame, batch_id: int) -> DataFrame:
+        dated = batch.withColumn("load_day", F.date_format(LOADED_AT, "yyyyMMdd").cast("int"))
+        days = [r.load_day for r in dated.select("load_day").distinct().collect()]
+        passed = _earlier(batch.sparkSession, output, batch_id, dated.schema).where(F.col("load_day").isin(days))
+        both = passed.withColumn("is_new", F.lit(False)).unionByName(dated.withColumn("is_new", F.lit(True)))
+        return both.groupBy(*dated.columns).agg(F.min("is_new").alias("is_new")).where("is_new").drop("is_new")
+
+    return (stream.writeStream.option("checkpointLocation", checkpoint)
+                  .foreachBatch(_once_per_batch(output, new_rows, "load_day"))
+                  .trigger(availableNow=True).start())
 
 
 # -- landing files ---------------------------------------------------------
 
 def landing_file_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Each new uploaded file as one row: (file_path relative to ``folder``, text)."""
-    root = qualify(spark, folder).rstrip("/") + "/"
     reader = (stream_session(spark).readStream.format("text").option("wholetext", "true")
               .option("recursiveFileLookup", "true"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     files = reader.load(folder)
-    path = F.col("_metadata.file_path")
-    relative = F.when(F.startswith(path, F.lit(root)), F.substring(path, len(root) + 1, 1 << 30)).otherwise(path)
-    return files.select(relative.alias("file_path"), F.col("value"))
+    return files.select(landing.relative_path(spark, folder).alias("file_path"), F.col("value"))
 
 
 def start_landing_ingest(spark: SparkSession, folder: str, output: str, checkpoint: str,
