@@ -30,7 +30,7 @@ class WordTokens(dict):
     white space is encoded once and remembered.
     """
 
-    def __init__(self, tokenizer: str, remembered: int = 800_000):
+    def __init__(self, tokenizer: str, remembered: int = 400_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
         from tokenizers import Tokenizer
 
@@ -42,9 +42,11 @@ class WordTokens(dict):
         words = text.encode("utf-8").split()
         if len(self) > self.remembered:
             self.clear()
-        if new := [w for w in set(words) if w not in self]:
-            found = self.tokenizer.encode_batch([w.decode("utf-8") for w in new], add_special_tokens=False)
-            self.update(zip(new, (np.array(e.ids, "<u4").tobytes() for e in found)))
+        new = [w for w in set(words) if w not in self]
+        for start in range(0, len(new), 2_000):  # an encoding takes far more memory than its ids
+            some = new[start:start + 2_000]
+            found = self.tokenizer.encode_batch([w.decode("utf-8") for w in some], add_special_tokens=False)
+            self.update(zip(some, (np.array(e.ids, "<u4").tobytes() for e in found)))
         return b"".join([*map(self.__getitem__, words), np.uint32(end_id).astype("<u4").tobytes()])
 
 
@@ -78,7 +80,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, end
                     values = (row, doc_id, piece, start // 4, len(part) // 4, zlib.crc32(part))
                     out.append(values + ((np.frombuffer(part, "<i4"),) if with_ids else ()))
                 row += 1
-                if held > 16 << 20:
+                if held > 4 << 20:
                     yield pd.DataFrame(out, columns=columns).astype({"doc_id": "Int64"})
                     out, held = [], 0
             yield pd.DataFrame(out, columns=columns).astype({"doc_id": "Int64"})
