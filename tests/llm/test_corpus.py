@@ -120,3 +120,16 @@ def test_main_text_of_odd_pages():
     assert main_text.main_text(page) == "Title A long text & more of it, on and on. Of."
     assert main_text.main_text(None) == main_text.main_text("") == main_text.main_text("<script>x") == ""
     assert main_text.main_text("plain") == "plain"
+
+
+def test_main_text_inside_marked_elements():
+    # made-up pages
+    text = " ".join(["A long line of the article, on and on."] * 9)
+    article, menu, end = f"<h1>Title</h1><p>{text}</p><p>Of.</p>", "<nav><a>Home</a> <a>News</a></nav>", "<footer>(c)</footer>"
+    side = "<div class='sidebar'><p>Other things to read.</p></div>"
+    for body in (f"{menu}<div class='content-sidebar-wrap'><article>{article}</article>{side}</div>{end}",
+                 f"{menu}<div class='has-sidebar'><div>{article}</div>{side}</div>{end}",
+                 f"{menu}<article class='post category-advertising'>{article}</article>{side}{end}",
+                 f"<form id='page'>{menu}<div>{article}</div>{side}{end}</form>",
+                 f"{menu}<div>{article}</div><div id='comments'><p>{text}</p><p>{text}</p></div>{end}"):
+        assert main_text.main_text(f"<body>{body}</body>") == f"Title {text} Of."

@@ -2,14 +2,17 @@
 
 The standard library's parser reads a page as a stream of events, which become lines of text, cut where a
 block element begins or ends.  Each line's ratio of characters to tags is smoothed over its neighbours, and
-lines above the threshold mark the content.  The part of the page that holds them is then taken whole, so that
+lines above the threshold mark the content.  The part of the page that holds all of them is then taken whole, so that
 the article's short lines stay, less what its markup calls something else: menus, notices, forms, adverts, comments.
+Such a name does not count where the content itself is inside, as in a page that is one form.
 """
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -22,9 +25,10 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 BLOCK = frozenset("""address article aside blockquote body br caption center dd details dialog dir div dl dt fieldset
 figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol option p pre section summary
 table tbody td tfoot th thead tr ul""".split())
-#: Elements that never hold the article's text.
-REMOVED = frozenset("""script style noscript template title nav footer aside form button select textarea iframe
-object svg canvas dialog menu""".split())
+#: Elements whose text is no part of the page as read.
+UNREAD = frozenset("script style noscript template title button select textarea iframe object svg canvas".split())
+#: Elements that are something other than the article.
+ASIDE = frozenset("nav footer aside dialog menu".split())
 ARTICLE = frozenset(("article", "main"))
 #: Words in an element's class or id, and roles, that mark something other than the article.
 NOT_CONTENT = frozenset("""ad ads adv advert adverts advertisement advertising sponsor sponsored promo promotion banner
@@ -35,69 +39,101 @@ ROLES = frozenset("navigation banner contentinfo complementary search form dialo
 NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
+class Element(NamedTuple):
+    """An open element.  ``mark`` is what its markup calls it, if that is not the article, and ``plain`` tells
+    whether this is all that the name says: 'sidebar' is plain, 'has-sidebar' is not."""
+
+    tag: str
+    number: int
+    mark: str = ""
+    plain: bool = False
+
+
+class Line(NamedTuple):
+    """A line of text, the number of tags before it, and the elements around it, outermost first."""
+
+    text: str
+    tags: int
+    around: tuple[Element, ...]
+
+    def marked(self) -> list[Element]:
+        return [e for e in self.around if e.mark]
+
+
+def mark_of(tag: str, attributes: list[tuple[str, str | None]], in_article: bool) -> tuple[str, bool]:
+    """The mark of an element and whether it is plain; an empty mark if it may be the article."""
+    if tag in ASIDE or tag == "header" and not in_article:
+        return tag, True
+    found = ("form", False) if tag == "form" else ("", False)
+    for name, value in attributes:
+        value = value or ""
+        if name in ("class", "id"):
+            if tag not in ("html", "body", *ARTICLE) or name == "class" and tag == "article":
+                for part in value.split():
+                    words = [word.lower() for word in NAME_WORDS.findall(part)]
+                    mark = next((word for word in words if word in NOT_CONTENT), None)
+                    if mark and (not found[0] or len(words) == 1):
+                        found = mark, len(words) == 1
+        elif name == "role" and value in ROLES:
+            return value, True
+        elif name == "hidden" or name == "aria-hidden" and value == "true":
+            return name, True
+        elif name == "style" and "display:none" in value.replace(" ", "").lower():
+            return name, True
+    return found
+
+
 class Lines(HTMLParser):
-    """Collects the lines of a page: text, number of tags, and the elements around it, outermost first."""
+    """Collects the lines of a page."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, int]] = []  # name and number of the open elements that matter
-        self.removed = 0  # how many of them hold no content
+        self.open: list[Element] = []  # the open elements that matter
+        self.unread = 0  # how many of them are not read
         self.number = self.tags = 0
         self.text: list[str] = []
-        self.lines: list[tuple[str, int, tuple[tuple[str, int], ...]]] = []
+        self.lines: list[Line] = []
 
     def end_line(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            self.lines.append((text, self.tags, tuple(self.open)))
+            self.lines.append(Line(text, self.tags, tuple(self.open)))
             self.tags = 0
         self.text = []
 
-    def is_removed(self, tag: str, attributes: list[tuple[str, str | None]]) -> bool:
-        if tag in REMOVED or tag == "header" and not any(name in ARTICLE for name, _ in self.open):
-            return True
-        for name, value in attributes:
-            if name in ("class", "id"):
-                if tag not in ("html", "body", *ARTICLE) or name == "class" and tag == "article":
-                    if any(word.lower() in NOT_CONTENT for word in NAME_WORDS.findall(value or "")):
-                        return True
-            elif name == "hidden" or name == "aria-hidden" and value == "true" or name == "role" and value in ROLES:
-                return True
-            elif name == "style" and "display:none" in (value or "").replace(" ", "").lower():
-                return True
-        return False
-
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
         self.tags += 1
         if tag in BLOCK:
             self.end_line()
         if tag in VOID:
             return
-        removed = self.is_removed(tag, attributes)
-        if removed or tag in BLOCK and tag != "p":
-            if removed and not self.removed:
+        mark, plain = mark_of(tag, attributes, any(e.tag in ARTICLE for e in self.open))
+        if mark or tag in UNREAD or tag in BLOCK and tag != "p":
+            if mark or tag in UNREAD:
                 self.end_line()
             self.number += 1
-            self.open.append((tag, -self.number if removed else self.number))
-            self.removed += removed
+            self.open.append(Element(tag, self.number, mark, plain))
+            self.unread += tag in UNREAD
 
     def handle_endtag(self, tag: str) -> None:
         self.tags += 1
         if tag in BLOCK:
             self.end_line()
         for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] == tag:
-                self.removed -= sum(number < 0 for _, number in self.open[i:])
+            if self.open[i].tag == tag:
+                if any(e.mark for e in self.open[i:]):
+                    self.end_line()
+                self.unread -= sum(e.tag in UNREAD for e in self.open[i:])
                 del self.open[i:]
                 break
-            if self.open[i][0] in ARTICLE and tag not in ("body", "html"):
+            if self.open[i].tag in ARTICLE and tag not in ("body", "html"):
                 break  # a stray end tag does not close the article
 
     def handle_startendtag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attributes)
 
     def handle_data(self, data: str) -> None:
-        if not self.removed:
+        if not self.unread:
             self.text.append(data)
 
 
@@ -110,27 +146,62 @@ def content_lines(characters: np.ndarray, tags: np.ndarray, deviation: float = 1
     return smooth >= smooth.std()
 
 
+def selected(lines: list[Line]) -> list[Line]:
+    """The lines that :func:`content_lines` finds."""
+    if not lines:
+        return []
+    chosen = content_lines(np.array([len(line.text) for line in lines]), np.array([line.tags for line in lines]))
+    return [line for line, content in zip(lines, chosen) if content]
+
+
+def misnamed(lines: list[Line], trust: int = 10) -> set[Element]:
+    """The marked elements that hold the article all the same.
+
+    The content is where most selected text has the same innermost mark, or none.  Text in an <article> or <main>
+    counts ``trust`` times, and text under a plain mark as little, since comments can be longer than the article.
+    An article in several elements with the same mark, like the widgets of a page builder, stays together.
+    """
+    weights: dict[Element | None, float] = defaultdict(float)
+    for line in selected([line for line in lines if not line.marked()]):
+        weights[None] += len(line.text) * (trust if any(e.tag in ARTICLE for e in line.around) else 1)
+    for line in selected(lines):
+        if marked := line.marked():
+            inside = line.around[line.around.index(marked[-1]):]
+            weight = len(line.text) * (trust if any(e.tag in ARTICLE for e in inside) else 1)
+            weights[marked[-1]] += weight / (trust if marked[-1].plain else 1)
+    best = max(weights, key=weights.__getitem__, default=None)
+    if best is None:
+        return set()
+    found: set[Element] = set()
+    for line in lines:
+        marked = line.marked()
+        if marked and (marked[-1] == best or best not in marked and marked[-1][2:] == best[2:]):
+            found.update(marked)
+    return found
+
+
 def main_text(html: str | None) -> str:
     """The article of one page: its blocks in page order, joined by single spaces; empty if there is none."""
     page = Lines()
     page.feed(html or "")
     page.close()
     page.end_line()
-    if not page.lines:
+    holders = misnamed(page.lines)
+    lines = [line for line in page.lines if holders.issuperset(line.marked())]
+    content = selected(lines)
+    if not content:
         return ""
-    sizes = np.array([len(text) for text, _, _ in page.lines])
-    chosen = content_lines(sizes, np.array([tags for _, tags, _ in page.lines]))
-    weights: dict[tuple[str, int], int] = {}
-    for (_, _, around), size, content in zip(page.lines, sizes, chosen):
-        for element in around if content else ():
-            weights[element] = weights.get(element, 0) + int(size)
-    articles = [e for e in weights if e[0] in ARTICLE]
+    weights: dict[Element, int] = defaultdict(int)
+    for line in content:
+        for element in line.around:
+            weights[element] += len(line.text)
+    articles = [e for e in weights if e.tag in ARTICLE]
     if articles:
-        region = max(articles, key=lambda e: (weights[e], -e[1]))
+        regions = {max(articles, key=lambda e: (weights[e], -e.number))}
     else:  # the innermost element with nearly all of the content
-        most = 0.9 * sizes[chosen].sum()
-        region = max((e for e in weights if weights[e] >= most), key=lambda e: e[1], default=None)
-    return " ".join(text for text, _, around in page.lines if region is None or region in around)
+        most = 0.9 * sum(len(line.text) for line in content)
+        regions = {max((e for e in weights if weights[e] >= most), key=lambda e: e.number, default=None)} - {None}
+    return " ".join(line.text for line in lines if not regions or not regions.isdisjoint(line.around))
 
 
 def extracted(html: str) -> Column:
