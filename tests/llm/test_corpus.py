@@ -133,3 +133,13 @@ def test_main_text_inside_marked_elements():
                  f"<form id='page'>{menu}<div>{article}</div>{side}{end}</form>",
                  f"{menu}<div>{article}</div><div id='comments'><p>{text}</p><p>{text}</p></div>{end}"):
         assert main_text.main_text(f"<body>{body}</body>") == f"Title {text} Of."
+
+
+def test_main_text_without_article_element():
+    # made-up pages
+    text, menu = " ".join(["A long line of the article, on and on."] * 25), "<nav><a>Home</a> <a>News</a></nav>"
+    for body in (f"<h1>Title</h1><p>By us</p><p>Today</p><p>At noon</p><div><p>{text}</p></div><div>The end of it.</div>",
+                 f"<div><h1>Title</h1>By us<p>Today</p>At noon</div><div><p>{text}</p></div><div>The end of it.</div>",
+                 f"<div class='x-widget'><h1>Title</h1>By us<p>Today</p>At noon</div><div class='x-widget'><p>{text}</p></div>"
+                 "<div class='x-widget'>The end of it.</div>"):
+        assert main_text.main_text(f"<body>{menu}{body}</body>") == f"Title By us Today At noon {text} The end of it."

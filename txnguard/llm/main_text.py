@@ -180,6 +180,11 @@ def misnamed(lines: list[Line], trust: int = 10) -> set[Element]:
     return found
 
 
+def innermost(lines: list[Line]) -> Element | None:
+    """The innermost element that holds all of ``lines``."""
+    return max(set.intersection(*(set(line.around) for line in lines)), key=lambda e: e.number, default=None)
+
+
 def main_text(html: str | None) -> str:
     """The article of one page: its blocks in page order, joined by single spaces; empty if there is none."""
     page = Lines()
@@ -194,14 +199,13 @@ def main_text(html: str | None) -> str:
     weights: dict[Element, int] = defaultdict(int)
     for line in content:
         for element in line.around:
-            weights[element] += len(line.text)
-    articles = [e for e in weights if e.tag in ARTICLE]
-    if articles:
-        regions = {max(articles, key=lambda e: (weights[e], -e.number))}
-    else:  # the innermost element with nearly all of the content
-        most = 0.9 * sum(len(line.text) for line in content)
-        regions = {max((e for e in weights if weights[e] >= most), key=lambda e: e.number, default=None)} - {None}
-    return " ".join(line.text for line in lines if not regions or not regions.isdisjoint(line.around))
+            if element.tag in ARTICLE:
+                weights[element] += len(line.text)
+    titles = [line for line in lines if any(e.tag == "h1" for e in line.around)]
+    region = max(weights, key=lambda e: (weights[e], -e.number)) if weights else innermost(content)
+    if not weights and not any(region in line.around for line in titles):
+        region = innermost(content + titles)
+    return " ".join(line.text for line in lines if region is None or region in line.around)
 
 
 def extracted(html: str) -> Column:
