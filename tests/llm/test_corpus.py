@@ -143,3 +143,13 @@ def test_main_text_without_article_element():
                  f"<div class='x-widget'><h1>Title</h1>By us<p>Today</p>At noon</div><div class='x-widget'><p>{text}</p></div>"
                  "<div class='x-widget'>The end of it.</div>"):
         assert main_text.main_text(f"<body>{menu}{body}</body>") == f"Title By us Today At noon {text} The end of it."
+
+
+def test_main_text_follows_content_not_tags():
+    # made-up pages
+    text = " ".join(["A long line of the article, on and on."] * 9)
+    links = "<div><article><a>More</a> <p>Short one</p></article><article><a>Older</a> <p>Short too</p></article></div>"
+    page = f"<body><div><h1>Title</h1><p>{text}</p><p>{text}</p></div>{links}"
+    assert main_text.main_text(page).startswith(f"Title {text} {text}")
+    posts = f"<article><p>{text}</p></article><article><p>{text} Of.</p></article>"
+    assert main_text.main_text(f"<body><div>{posts}</div>") == f"{text} {text} Of."

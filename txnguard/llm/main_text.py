@@ -2,9 +2,10 @@
 
 The standard library's parser reads a page as a stream of events, which become lines of text, cut where a
 block element begins or ends.  Each line's ratio of characters to tags is smoothed over its neighbours, and
-lines above the threshold mark the content.  The part of the page that holds all of them is then taken whole, so that
-the article's short lines stay, less what its markup calls something else: menus, notices, forms, adverts, comments.
-Such a name does not count where the content itself is inside, as in a page that is one form.
+lines above the threshold mark the content.  The part of the page that holds them (its articles, if they hold most of
+it) is then taken whole, so that the article's short lines stay, less what its markup calls something else: menus,
+notices, forms, adverts, comments.  Such a name does not count where the content itself is inside, as in a page
+that is one form.
 """
 
 from __future__ import annotations
@@ -185,6 +186,20 @@ def innermost(lines: list[Line]) -> Element | None:
     return max(set.intersection(*(set(line.around) for line in lines)), key=lambda e: e.number, default=None)
 
 
+def articles(lines: list[Line], content: list[Line]) -> set[Element]:
+    """The outermost <article> and <main> elements that are mostly content, if they hold at least half of it.
+
+    With less than that, these tags stand around something else, such as links to other articles.
+    """
+    sizes, chosen = defaultdict(int), defaultdict(int)
+    for found, weights in ((lines, sizes), (content, chosen)):
+        for line in found:
+            weights[next((e for e in line.around if e.tag in ARTICLE), None)] += len(line.text)
+    largest = max(chosen, key=chosen.__getitem__)
+    found = {e for e in chosen if e and (e == largest or 2 * chosen[e] >= sizes[e])}
+    return found if 2 * sum(chosen[e] for e in found) >= sum(chosen.values()) else set()
+
+
 def main_text(html: str | None) -> str:
     """The article of one page: its blocks in page order, joined by single spaces; empty if there is none."""
     page = Lines()
@@ -196,16 +211,14 @@ def main_text(html: str | None) -> str:
     content = selected(lines)
     if not content:
         return ""
-    weights: dict[Element, int] = defaultdict(int)
-    for line in content:
-        for element in line.around:
-            if element.tag in ARTICLE:
-                weights[element] += len(line.text)
-    titles = [line for line in lines if any(e.tag == "h1" for e in line.around)]
-    region = max(weights, key=lambda e: (weights[e], -e.number)) if weights else innermost(content)
-    if not weights and not any(region in line.around for line in titles):
-        region = innermost(content + titles)
-    return " ".join(line.text for line in lines if region is None or region in line.around)
+    regions = articles(lines, content)
+    if not regions:
+        titles = [line for line in lines if any(e.tag == "h1" for e in line.around)]
+        region = innermost(content)
+        if not any(region in line.around for line in titles):
+            region = innermost(content + titles)
+        regions = {region} - {None}
+    return " ".join(line.text for line in lines if not regions or not regions.isdisjoint(line.around))
 
 
 def extracted(html: str) -> Column:
