@@ -113,6 +113,19 @@ def test_search_matches_all_scores(spark):
     assert got == want
 
 
+def test_search_ranks_repeated_ids_once(spark):
+    rng = np.random.default_rng(6)
+    rows = [(i % 40, rng.integers(-9, 9, 6).tolist()) for i in range(90)]
+    vectors = spark.createDataFrame(rows + rows[:15] * 2, "vec_id long, terms array<long>")
+    got = {tuple(r) for r in vector_search.search(vectors.where("vec_id % 10 = 0"), vectors, 5, 30, 2).collect()}
+    want = set()
+    for q in range(0, 40, 10):
+        scores = {i: max(int(np.dot(a, b)) for j, a in rows if j == q for n, b in rows if n == i) for i in range(40) if i != q}
+        best = sorted((-s, i) for i, s in scores.items())[:5]
+        want |= {(q, n, i, -s) for n, (s, i) in enumerate(best, 1)}
+    assert got == want
+
+
 def test_main_text_of_odd_pages():
     # made-up pages
     page = ("<body><nav><a>Home</a></nav><article><h1>Title</h1><p>A long  text &amp; more of it, on and on.<p>Of."

@@ -7,6 +7,8 @@ are non-essential: all vectors are scored on the essential terms, and only those
 
 from __future__ import annotations
 
+from heapq import nsmallest
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -66,26 +68,32 @@ def search(queries: DataFrame, vectors: DataFrame, k: int = 5, shard_rows: int =
            block_rows: int = 10_000) -> DataFrame:
     """The ``k`` best of ``vectors`` (vec_id, terms) for each of ``queries``, equal scores by smaller id.
 
-    A vector with the query's own id is not returned.  Shards of vectors meet blocks of queries, both of
+    A vector with the query's own id is not returned.  Rows with the same id are one query, or one match, with the
+    best score that any of them reaches, so no match takes two ranks.  Shards of vectors meet blocks of queries, both of
     bounded size, and the best of each shard are merged.  Returns query_id, rank, vec_id, score.
     """
     shards, blocks = (max(1, -(-df.count() // n)) for df, n in ((vectors, shard_rows), (queries, block_rows)))
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     sharded = vectors.select("*", F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int").alias("shard"),
                              every(blocks).alias("part"))
-    asked = queries.select("*", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int").alias("part"),
+    asked = queries.distinct().select("*", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int").alias("part"),
                            every(shards).alias("shard"))
 
     def find(query: pd.DataFrame, shard: pd.DataFrame) -> pd.DataFrame:
-        out = []
+        best: dict[int, dict[int, int]] = {}
         if len(query) and len(shard):
             shard = shard.sort_values("vec_id", kind="stable")
             width = max(map(len, [*query["terms"], *shard["terms"]]))
             ids, rows = shard["vec_id"].to_numpy(), _matrix(shard["terms"], width)
             low, high = rows.min(0), rows.max(0)
+            copies = int(np.unique(ids, return_counts=True)[1].max())  # so many places can go to one id
             for query_id, terms in zip(query["vec_id"], _matrix(query["terms"], width)):
-                found, scores = top_k(terms, rows, low, high, ids == query_id, k)
-                out += zip([query_id] * len(found), ids[found], scores)
+                found, scores = top_k(terms, rows, low, high, ids == query_id, k * copies)
+                scored = best.setdefault(query_id, {})
+                for vec_id, score in zip(ids[found].tolist(), scores.tolist()):
+                    scored[vec_id] = max(score, scored.get(vec_id, score))
+        out = [(query_id, *match) for query_id, scored in best.items()
+               for match in nsmallest(k, scored.items(), key=lambda match: (-match[1], match[0]))]
         return pd.DataFrame(out, columns=["query_id", "vec_id", "score"]).astype("int64")
 
     found = asked.groupBy("shard", "part").cogroup(sharded.groupBy("shard", "part")).applyInPandas(
