@@ -38,6 +38,14 @@ def test_quality_on_held_out_documents(spark, sf01):
     assert np.mean([r.predicted for r in rows if r.quality == 0]) < 0.4
 
 
+def test_quality_measures_are_scaled_by_all_documents(spark, documents):
+    texts = ["word " * n + "End." for n in range(60)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(60)], "doc_id long, quality int")
+    model = quality.fit_quality(documents(texts), labels, sample=5)
+    measures = np.array([quality.describe(t) for t in texts])
+    assert np.allclose(model.center, measures.mean(0)) and np.allclose(model.scale, measures.std(0), atol=1e-5)
+
+
 def test_without_labels_nothing_is_rejected(spark, documents):
     docs = documents([None, "", "some text"])
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")

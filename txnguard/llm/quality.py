@@ -67,14 +67,14 @@ class QualityModel:
         return 1 / (1 + np.exp(-(np.maximum(x @ w1 + b1, 0) @ w2 + b2).clip(-30, 30)))
 
 
-def fit_positive_unlabelled(good: np.ndarray, unlabelled: np.ndarray, prior: float, hidden: int = 32,
-                            steps: int = 800, rate: float = 0.01, decay: float = 1e-4, seed: int = 7) -> QualityModel:
-    """Minimises the non-negative risk with logistic loss, in full batches.
+def fit_positive_unlabelled(good: np.ndarray, unlabelled: np.ndarray, prior: float, center: np.ndarray,
+                            scale: np.ndarray, hidden: int = 32, steps: int = 800, rate: float = 0.01,
+                            decay: float = 1e-4, seed: int = 7) -> QualityModel:
+    """Minimises the non-negative risk with logistic loss, in full batches, on measures less ``center`` by ``scale``.
 
     The risk of calling bad documents good is that of all unlabelled documents less the good ones'
     part, ``prior`` times their own; it cannot be below zero.  When the estimate is, the step only undoes that.
     """
-    center, scale = unlabelled.mean(0), unlabelled.std(0) + 1e-6
     rng = np.random.default_rng(seed)
     layers = [rng.normal(0, np.sqrt(2 / MEASURES), (MEASURES, hidden)), np.zeros(hidden),
               rng.normal(0, np.sqrt(2 / hidden), hidden), np.zeros(1)]
@@ -105,8 +105,8 @@ def fit_positive_unlabelled(good: np.ndarray, unlabelled: np.ndarray, prior: flo
 def fit_quality(docs: DataFrame, labels: DataFrame, folds: int = 5, sample: int = 8_000) -> QualityModel | None:
     """Learns from ``docs`` (doc_id, text) and ``labels`` (doc_id, quality: 1 for good documents).
 
-    At most ``sample`` trusted documents and as many unlabelled ones are used, those first in
-    hash order.  No label of fold 0 is read.  The share of good documents is estimated from all other
+    The network learns from at most ``sample`` trusted documents and as many unlabelled ones, those first in
+    hash order; the mean and spread of each measure are those of all ``docs``.  No label of fold 0 is read.  The share of good documents is estimated from all other
     labels.  Returns None when no trusted document is found.
     """
     known = labels.where((fold("doc_id", folds) != 0) & F.col("quality").isNotNull())
@@ -122,7 +122,10 @@ def fit_quality(docs: DataFrame, labels: DataFrame, folds: int = 5, sample: int
     good, unlabelled = (np.array([r.measures for r in rows if r.trusted == t]) for t in (True, False))
     if not len(good) or not len(unlabelled):
         return None
-    return fit_positive_unlabelled(good, unlabelled, prior)
+    each = [F.col("measures")[i] for i in range(MEASURES)]
+    spread = docs.select(measures("text").alias("measures")).agg(*map(F.avg, each), *map(F.stddev_pop, each)).first()
+    center, scale = np.array(spread).round(9).reshape(2, MEASURES)  # rounded, as sums depend on the order of rows
+    return fit_positive_unlabelled(good, unlabelled, prior, center, scale + 1e-6)
 
 
 def quality_score(model: QualityModel | None, text: str) -> Column:
