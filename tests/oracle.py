@@ -13,6 +13,14 @@ import pandas as pd
 TABLES = ["card_txns", "model_scores", "landing_lines", "bi_manifests"]
 
 
+def data_root() -> str:
+    """The folder of the test tables."""
+    root = os.environ.get("TEST_DATA_DIR")
+    if not root:
+        raise RuntimeError("set TEST_DATA_DIR to the folder holding sf0.001, sf0.01 and sf0.1")
+    return root
+
+
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from oracle import assert_same, duck
+from oracle import assert_same, data_root, duck
 from txnguard.plans import landing, model, scores, transactions
 from txnguard.plans.sql_statements import available, expected_sql
 
@@ -71,8 +71,6 @@ TIE_FREE = [
 
 @pytest.mark.parametrize("name", TIE_FREE)
 def test_job_matches_sql_on_odd_rows(spark, name):
-    from conftest import data_root
-
     odd = os.path.join(data_root(), "odd")
     if not os.path.isdir(odd):
         pytest.skip("no odd-row tables")
