@@ -8,6 +8,7 @@ fits.  Smaller pieces then go, largest first, to the sequence where they leave t
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -23,6 +24,10 @@ from txnguard.llm.staging import read_table, stage
 PIECES = "row long, doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
+#: A sign at the end of a word.
+LAST_SIGN = re.compile(r"(?<=[^\W_])([.,;:!?])(?=\s|$)")
+
+
 class WordTokens(dict):
     """The ids of a word's tokens, as little-endian 32-bit integers.
 
@@ -36,16 +41,28 @@ class WordTokens(dict):
 
         super().__init__()
         self.tokenizer, self.remembered = Tokenizer.from_str(tokenizer), remembered
+        same = lambda *texts: len({tuple(self.tokenizer.encode(t, add_special_tokens=False).ids) for t in texts}) == 1
+        self.parts_signs, self.ignores_case = same("word.", "word ."), same("WORD", "word")
+        # Where these stand, case or neighbours can matter: special tokens, and accents that are letters of their own.
+        special = [token.content.lower().encode("utf-8") for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.exceptions = [b"\xcc", b"\xcd", *special]
+
+    def split(self, text: str) -> list[bytes]:
+        """The words of a text, alike where the tokenizer makes no difference: in lower case, and without the sign at
+        their end, which becomes a word.  So there are fewer to encode."""
+        raw = (LAST_SIGN.sub(r" \1", text) if self.parts_signs else text).encode("utf-8")
+        alike = raw.lower() if self.ignores_case else raw
+        return (text.encode("utf-8") if any(e in alike for e in self.exceptions) else alike).split()
 
     def encode(self, text: str, end_id: int) -> bytes:
         """The ids of a text, then ``end_id``."""
-        words = text.encode("utf-8").split()
+        words = self.split(text)
         if len(self) > self.remembered:
             self.clear()
         new = [w for w in set(words) if w not in self]
         for start in range(0, len(new), 2_000):  # an encoding takes far more memory than its ids
             some = new[start:start + 2_000]
-            found = self.tokenizer.encode_batch([w.decode("utf-8") for w in some], add_special_tokens=False)
+            found = self.tokenizer.encode_batch_fast([w.decode("utf-8") for w in some], add_special_tokens=False)
             self.update(zip(some, (np.array(e.ids, "<u4").tobytes() for e in found)))
         return b"".join([*map(self.__getitem__, words), np.uint32(end_id).astype("<u4").tobytes()])
 
