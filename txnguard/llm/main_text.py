@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
+from collections.abc import Callable, Iterable
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -38,34 +39,46 @@ sidebar aside menu menus nav navbar navigation breadcrumb breadcrumbs footer mas
 sharing social related recommended newsletter subscribe subscription signup login search widget""".split())
 ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert alertdialog menu menubar".split())
 NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+#: Words in a name that say nothing about what the element holds.
+NEUTRAL = frozenset("""area articles bar block body box button buttons card column container entry feed form frame group holder
+icons inner item items links list module outer panel posts row section slot stories text thread unit wrap wrapper
+zone""".split())
+#: Open elements that a start tag ends: (start tags, what they end, elements across which they do not reach).
+IMPLIED_ENDS = (
+    (BLOCK - {"br"}, ("p", "button"), ("td", "th", "table", "caption")),
+    ({"button"}, ("button",), ()),
+    ({"li"}, ("li",), ("ul", "ol", "menu", "dir")),
+    ({"dt", "dd"}, ("dt", "dd"), ("dl",)),
+    ({"option", "optgroup"}, ("option",), ("select",)),
+    ({"td", "th"}, ("td", "th"), ("tr", "table")),
+    ({"tr", "tbody", "thead", "tfoot"}, ("tr", "td", "th"), ("table",)),
+    ({"h1", "h2", "h3", "h4", "h5", "h6"}, ("h1", "h2", "h3", "h4", "h5", "h6"), ("td", "th", "section", "article", "div")),
+)
 
 
 class Element(NamedTuple):
-    """An open element.  ``mark`` is what its markup calls it, if that is not the article, and ``plain`` tells
-    whether this is all that the name says: 'sidebar' is plain, 'has-sidebar' is not."""
+    """An element, with the number of the one around it.  ``mark`` is what its markup calls it, if that is not the article, and
+    ``plain`` tells whether this is all that the name says: 'sidebar' and 'sidebar-box' are plain, 'has-sidebar' is not."""
 
     tag: str
-    number: int
+    parent: int = -1
     mark: str = ""
     plain: bool = False
 
 
 class Line(NamedTuple):
-    """A line of text, the number of tags before it, and the elements around it, outermost first."""
+    """A line of text, the number of tags before it, and the number of the innermost element around it."""
 
     text: str
     tags: int
-    around: tuple[Element, ...]
-
-    def marked(self) -> list[Element]:
-        return [e for e in self.around if e.mark]
+    element: int
 
 
 def mark_of(tag: str, attributes: list[tuple[str, str | None]], in_article: bool) -> tuple[str, bool]:
     """The mark of an element and whether it is plain; an empty mark if it may be the article."""
     if tag in ASIDE or tag == "header" and not in_article:
         return tag, True
-    found = ("form", False) if tag == "form" else ("", False)
+    found = ("form", in_article) if tag == "form" else ("", False)
     for name, value in attributes:
         value = value or ""
         if name in ("class", "id"):
@@ -73,8 +86,9 @@ def mark_of(tag: str, attributes: list[tuple[str, str | None]], in_article: bool
                 for part in value.split():
                     words = [word.lower() for word in NAME_WORDS.findall(part)]
                     mark = next((word for word in words if word in NOT_CONTENT), None)
-                    if mark and (not found[0] or len(words) == 1):
-                        found = mark, len(words) == 1
+                    plain = NOT_CONTENT.union(NEUTRAL).issuperset(words)
+                    if mark and (not found[0] or plain):
+                        found = mark, plain
         elif name == "role" and value in ROLES:
             return value, True
         elif name == "hidden" or name == "aria-hidden" and value == "true":
@@ -85,56 +99,67 @@ def mark_of(tag: str, attributes: list[tuple[str, str | None]], in_article: bool
 
 
 class Lines(HTMLParser):
-    """Collects the lines of a page."""
+    """Collects the lines and elements of a page.  Each element comes after the one around it."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[Element] = []  # the open elements that matter
-        self.unread = 0  # how many of them are not read
-        self.number = self.tags = 0
+        self.elements = [Element("")]
+        self.open = [0]  # numbers of the open elements
+        self.places: dict[str, list[int]] = defaultdict(list)  # where in ``open`` each tag stands
+        self.tags = 0
         self.text: list[str] = []
         self.lines: list[Line] = []
 
     def end_line(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            self.lines.append(Line(text, self.tags, tuple(self.open)))
+            self.lines.append(Line(text, self.tags, self.open[-1]))
             self.tags = 0
         self.text = []
 
+    def innermost(self, tags: Iterable[str]) -> int:
+        """The place of the innermost open element with one of these tags, or -1."""
+        return max((self.places[tag][-1] for tag in tags if self.places[tag]), default=-1)
+
+    def close_from(self, place: int) -> None:
+        """Ends the open elements from this place on."""
+        if any(self.elements[number].mark for number in self.open[place:]):
+            self.end_line()
+        for number in self.open[place:]:
+            self.places[self.elements[number].tag].pop()
+        del self.open[place:]
+
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
         self.tags += 1
         if tag in BLOCK:
             self.end_line()
+        for starts, ends, across in IMPLIED_ENDS:
+            if tag in starts:
+                while (place := self.innermost(ends)) > self.innermost(across):
+                    self.close_from(place)
         if tag in VOID:
             return
-        mark, plain = mark_of(tag, attributes, any(e.tag in ARTICLE for e in self.open))
-        if mark or tag in UNREAD or tag in BLOCK and tag != "p":
-            if mark or tag in UNREAD:
-                self.end_line()
-            self.number += 1
-            self.open.append(Element(tag, self.number, mark, plain))
-            self.unread += tag in UNREAD
+        mark, plain = mark_of(tag, attributes, self.innermost(ARTICLE) >= 0)
+        if mark or tag in UNREAD:
+            self.end_line()
+        self.elements.append(Element(tag, self.open[-1], mark, plain))
+        self.places[tag].append(len(self.open))
+        self.open.append(len(self.elements) - 1)
 
     def handle_endtag(self, tag: str) -> None:
         self.tags += 1
         if tag in BLOCK:
             self.end_line()
-        for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i].tag == tag:
-                if any(e.mark for e in self.open[i:]):
-                    self.end_line()
-                self.unread -= sum(e.tag in UNREAD for e in self.open[i:])
-                del self.open[i:]
-                break
-            if self.open[i].tag in ARTICLE and tag not in ("body", "html"):
-                break  # a stray end tag does not close the article
+        place = self.innermost((tag,))
+        # A stray end tag does not close the article.
+        if place >= 0 and (tag in ("body", "html", *ARTICLE) or place > self.innermost(ARTICLE)):
+            self.close_from(place)
 
     def handle_startendtag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attributes)
 
     def handle_data(self, data: str) -> None:
-        if not self.unread:
+        if self.innermost(UNREAD) < 0:
             self.text.append(data)
 
 
@@ -155,48 +180,84 @@ def selected(lines: list[Line]) -> list[Line]:
     return [line for line, content in zip(lines, chosen) if content]
 
 
-def misnamed(lines: list[Line], trust: int = 10) -> set[Element]:
+def nearest(elements: list[Element], found: Callable[[int, Element], bool]) -> list[int]:
+    """For each element the innermost one around it, itself included, that is ``found``, or -1."""
+    out: list[int] = []
+    for number, element in enumerate(elements):
+        out.append(number if found(number, element) else out[element.parent] if number else -1)
+    return out
+
+
+def text_in(lines: list[Line], groups: list[int]) -> dict[int, int]:
+    """Characters in each group of elements."""
+    sizes: dict[int, int] = defaultdict(int)
+    for line in lines:
+        sizes[groups[line.element]] += len(line.text)
+    return sizes
+
+
+def without_weak_marks(elements: list[Element], lines: list[Line]) -> list[Element]:
+    """``elements``, in which those inside an article lose a mark that is not plain, if most of their text is selected.
+
+    A section called 'related-work' is part of the article, and a row of links called so is not.
+    """
+    article = nearest(elements, lambda _, e: e.tag in ARTICLE)
+    weak = nearest(elements, lambda i, e: bool(e.mark) and not e.plain and article[i] >= 0 and e.tag not in ARTICLE)
+    sizes, chosen = text_in(lines, weak), text_in(selected(lines), weak)
+    return [e._replace(mark="") if weak[i] == i and 2 * chosen.get(i, 0) >= sizes.get(i, 0) else e for i, e in enumerate(elements)]
+
+
+def misnamed(elements: list[Element], lines: list[Line], trust: int = 10) -> set[int]:
     """The marked elements that hold the article all the same.
 
     The content is where most selected text has the same innermost mark, or none.  Text in an <article> or <main>
     counts ``trust`` times, and text under a plain mark as little, since comments can be longer than the article.
     An article in several elements with the same mark, like the widgets of a page builder, stays together.
     """
-    weights: dict[Element | None, float] = defaultdict(float)
-    for line in selected([line for line in lines if not line.marked()]):
-        weights[None] += len(line.text) * (trust if any(e.tag in ARTICLE for e in line.around) else 1)
+    marked, article = nearest(elements, lambda _, e: bool(e.mark)), nearest(elements, lambda _, e: e.tag in ARTICLE)
+    weights: dict[int, float] = defaultdict(float)
+    for line in selected([line for line in lines if marked[line.element] < 0]):
+        weights[-1] += len(line.text) * (trust if article[line.element] >= 0 else 1)
     for line in selected(lines):
-        if marked := line.marked():
-            inside = line.around[line.around.index(marked[-1]):]
-            weight = len(line.text) * (trust if any(e.tag in ARTICLE for e in inside) else 1)
-            weights[marked[-1]] += weight / (trust if marked[-1].plain else 1)
-    best = max(weights, key=weights.__getitem__, default=None)
-    if best is None:
+        if (mark := marked[line.element]) >= 0:
+            weight = len(line.text) * (trust if article[line.element] >= mark else 1)
+            weights[mark] += weight / (trust if elements[mark].plain else 1)
+    best = max(weights, key=weights.__getitem__, default=-1)
+    if best < 0:
         return set()
-    found: set[Element] = set()
-    for line in lines:
-        marked = line.marked()
-        if marked and (marked[-1] == best or best not in marked and marked[-1][2:] == best[2:]):
-            found.update(marked)
+    inside = nearest(elements, lambda i, _: i == best)
+    alike = {mark for line in lines if (mark := marked[line.element]) >= 0
+             and (mark == best or inside[mark] < 0 and elements[mark][2:] == elements[best][2:])}
+    found: set[int] = set()
+    for mark in alike:
+        while mark >= 0 and mark not in found:
+            found.add(mark)
+            mark = marked[elements[mark].parent]
     return found
 
 
-def innermost(lines: list[Line]) -> Element | None:
+def innermost(elements: list[Element], lines: list[Line]) -> int:
     """The innermost element that holds all of ``lines``."""
-    return max(set.intersection(*(set(line.around) for line in lines)), key=lambda e: e.number, default=None)
+    around, number = {}, lines[0].element
+    while number >= 0:
+        around[number] = len(around)
+        number = elements[number].parent
+    common = nearest(elements, lambda i, _: i in around)  # where each element's own way out meets the first line's
+    return max((common[line.element] for line in lines), key=around.__getitem__)
 
 
-def articles(lines: list[Line], content: list[Line]) -> set[Element]:
+def articles(elements: list[Element], lines: list[Line], content: list[Line]) -> set[int]:
     """The outermost <article> and <main> elements that are mostly content, if they hold at least half of it.
 
     With less than that, these tags stand around something else, such as links to other articles.
     """
-    sizes, chosen = defaultdict(int), defaultdict(int)
-    for found, weights in ((lines, sizes), (content, chosen)):
-        for line in found:
-            weights[next((e for e in line.around if e.tag in ARTICLE), None)] += len(line.text)
+    outermost: list[int] = []
+    for number, element in enumerate(elements):
+        above = outermost[element.parent] if number else -1
+        outermost.append(above if above >= 0 else number if element.tag in ARTICLE else -1)
+    sizes, chosen = text_in(lines, outermost), text_in(content, outermost)
     largest = max(chosen, key=chosen.__getitem__)
-    found = {e for e in chosen if e and (e == largest or 2 * chosen[e] >= sizes[e])}
+    found = {e for e in chosen if e >= 0 and (e == largest or 2 * chosen[e] >= sizes[e])}
     return found if 2 * sum(chosen[e] for e in found) >= sum(chosen.values()) else set()
 
 
@@ -206,19 +267,22 @@ def main_text(html: str | None) -> str:
     page.feed(html or "")
     page.close()
     page.end_line()
-    holders = misnamed(page.lines)
-    lines = [line for line in page.lines if holders.issuperset(line.marked())]
+    elements = without_weak_marks(page.elements, page.lines)
+    holders = misnamed(elements, page.lines)
+    dropped = nearest(elements, lambda i, e: bool(e.mark) and i not in holders)
+    lines = [line for line in page.lines if dropped[line.element] < 0]
     content = selected(lines)
     if not content:
         return ""
-    regions = articles(lines, content)
+    regions = articles(elements, lines, content)
     if not regions:
-        titles = [line for line in lines if any(e.tag == "h1" for e in line.around)]
-        region = innermost(content)
-        if not any(region in line.around for line in titles):
-            region = innermost(content + titles)
-        regions = {region} - {None}
-    return " ".join(line.text for line in lines if not regions or not regions.isdisjoint(line.around))
+        title = nearest(elements, lambda _, e: e.tag == "h1")
+        titles = [line for line in lines if title[line.element] >= 0]
+        region = innermost(elements, content)
+        inside = nearest(elements, lambda i, _: i == region)
+        regions = {region if any(inside[line.element] >= 0 for line in titles) else innermost(elements, content + titles)}
+    inside = nearest(elements, lambda i, _: i in regions)
+    return " ".join(line.text for line in lines if inside[line.element] >= 0)
 
 
 def extracted(html: str) -> Column:
