@@ -166,3 +166,45 @@ def test_main_text_follows_content_not_tags():
     assert main_text.main_text(page).startswith(f"Title {text} {text}")
     posts = f"<article><p>{text}</p></article><article><p>{text} Of.</p></article>"
     assert main_text.main_text(f"<body><div>{posts}</div>") == f"{text} {text} Of."
+
+
+def test_main_text_keeps_sections_with_ambiguous_names():
+    # made-up pages
+    text = " ".join(["A long line of the article, on and on."] * 9)
+    for name in ("related-work", "search-results", "social-history", "price-alert", "comment-on-policy", "banner-title"):
+        page = f"<body><article><h1>Title</h1><p>{text}</p><div class='{name}'><p>{text}</p></div></article>"
+        assert main_text.main_text(page) == f"Title {text} {text}"
+    for name in ("related-posts", "comment-list", "ad_box", "share"):
+        page = f"<body><article><h1>Title</h1><p>{text}</p><div class='{name}'><p>{text}</p></div></article>"
+        assert main_text.main_text(page) == f"Title {text}"
+
+
+def test_main_text_with_end_tags_left_out():
+    # made-up pages
+    text = " ".join(["A long line of the article, on and on."] * 9)
+    for start in ("<p class='ad'>Buy now<p>", "<ul><li class='share'>Share<li>", "<button>Share<p>",
+                  "<table><tr><td class='ad'>Buy<td>", "<p>Of <span class='ad'>a <span>b</span> c</span>"):
+        found = main_text.main_text(f"<body><article><p>{text}</p>{start}{text}</article>")
+        assert found in (f"{text} {text}", f"{text} Of {text}", f"{text} Of{text}")
+
+
+def test_main_text_of_very_many_open_elements():
+    for tag in ("li", "div", "span", "p"):
+        assert main_text.main_text(f"<{tag}>Some words of text" * 100_000).count("Some") == 100_000
+
+
+def test_main_text_report_of_an_empty_table(spark, tmp_path):
+    spark.createDataFrame([], "page_id long, url string, html string, text string").write.parquet(f"{tmp_path}/pages.parquet")
+    assert main_text.main_text_report(spark, str(tmp_path)).count() == 0
+
+
+def test_mix_comes_near_its_targets(spark, sf01):
+    rows = mixing.mixing_report(spark, sf01).withColumn("rate", F.col("target") / F.col("source_size")).collect()
+    taken, targets = defaultdict(int), {}
+    for r in rows:
+        assert r.taken <= 3 * r.size
+        taken[r.source_size, r.target] += r.taken
+        targets[r.source_size, r.target] = r.target
+    assert all(abs(n - targets[k]) <= 0.1 * targets[k] for k, n in taken.items())
+    again = mixing.mixing_report(spark, sf01).collect()
+    assert sorted((r.doc_id, r.taken) for r in rows) == sorted((r.doc_id, r.taken) for r in again)

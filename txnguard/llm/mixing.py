@@ -4,6 +4,8 @@ The words of each source are counted, every source gets a share of all words by
 its weight, and its documents are repeated or thinned to meet that share: each
 document is taken ``floor(rate)`` times, and once more with a probability equal
 to the rate's fraction.  The draw is a hash of the document's id, so reruns agree.
+In a small source one long document can decide, so every source gets the seed, out of many, whose
+draws come nearest to its share.
 """
 
 from __future__ import annotations
@@ -57,37 +59,60 @@ def source_targets(sizes: DataFrame, weights: Sequence[int] = (1, 2, 3), max_rep
                          .alias("target"))
 
 
-def with_mix(docs: DataFrame, targets: DataFrame, name: str, seed: int = 42) -> DataFrame:
-    """``docs`` (doc_id, text, source, ...) with a struct ``name`` of what the mix takes of each row:
-    source_size, target, and copies, the number of times the row is taken.
+def draw_key() -> Column:
+    """What a row's draw depends on: a hash of its doc_id, or of its text where that is null."""
+    return F.xxhash64(F.coalesce(F.col("doc_id").cast("string"), F.col("text")))
+
+
+def sized_documents(docs: DataFrame) -> DataFrame:
+    """(doc_id, source, size, draw_key) of every row of ``docs``."""
+    return docs.select("doc_id", "source", word_count("text").alias("size"), draw_key().alias("draw_key"))
+
+
+def _copies(mix: Column, seed: Column, key: Column) -> Column:
+    """How often a row is taken, by its source's target and size, and its own draw."""
+    rate = F.when(mix["source_size"] > 0, mix["target"] / mix["source_size"]).otherwise(F.lit(0.0))
+    draw = F.shiftrightunsigned(F.xxhash64(seed, key), 11) / F.lit(float(2**53))
+    return (F.floor(rate) + F.when(draw < rate - F.floor(rate), 1).otherwise(0)).cast("int")
+
+
+def with_mix(sized: DataFrame, targets: DataFrame, name: str, key: str = "draw_key") -> DataFrame:
+    """``sized`` (source, ``key``, ...) with a struct ``name`` of what the mix takes of each row: source_size,
+    target, seed, and copies, the number of times the row is taken.
 
-    The draw depends on the document's id, or on its text where the id is null.
     ``targets`` should be a stored table: Spark then knows its size, and sends it to
     every task only if that is under the session's broadcast limit.
     """
-    source, mix = free_name(docs, "mixed_source"), F.col(name)
-    found = targets.select(F.col("source").alias(source), F.struct("source_size", "target").alias(name))
-    rate = F.when(mix["source_size"] > 0, mix["target"] / mix["source_size"]).otherwise(F.lit(0.0))
-    key = F.coalesce(docs["doc_id"].cast("string"), docs["text"])
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), key), 11) / F.lit(float(2**53))
-    copies = (F.floor(rate) + F.when(draw < rate - F.floor(rate), 1).otherwise(0)).cast("int")
-    return (docs.join(found, docs["source"].eqNullSafe(found[source]), "left").drop(source)
-            .withColumn(name, mix.withField("copies", copies)))
+    source, mix = free_name(sized, "mixed_source"), F.col(name)
+    found = targets.select(F.col("source").alias(source), F.struct("source_size", "target", "seed").alias(name))
+    return (sized.join(found, sized["source"].eqNullSafe(found[source]), "left").drop(source)
+            .withColumn(name, mix.withField("copies", _copies(mix, mix["seed"], F.col(key)))))
+
+
+def mix_targets(sized: DataFrame, weights: Sequence[int] = (1, 2, 3), max_repeats: int = 3, seeds: int = 64) -> DataFrame:
+    """The :func:`source_targets` of ``sized``, a stored result of :func:`sized_documents`, each with a seed.
+
+    All ``seeds`` are tried at once, in one pass that adds up what every one of them would take from each source.
+    """
+    targets = stage(source_targets(sized, weights, max_repeats).withColumn("seed", F.lit(0)), "source-targets")
+    mixed, mix = with_mix(sized, targets, "mix"), F.col("mix")
+    taken = mixed.groupBy("source", mix["source_size"].alias("source_size"), mix["target"].alias("target")).agg(F.array(*(
+        F.sum(F.col("size") * _copies(mix, F.lit(seed), F.col("draw_key"))) for seed in range(seeds))).alias("taken"))
+    misses = F.transform("taken", lambda total, seed: F.struct(F.abs(total - F.col("target")), seed.alias("seed")))
+    return stage(taken.select("source", "source_size", "target", F.array_min(misses)["seed"].alias("seed")), "source-seeds")
 
 
-def mix_documents(docs: DataFrame, weights: Sequence[int] = (1, 2, 3), max_repeats: int = 3,
-                  seed: int = 42) -> DataFrame:
+def mix_documents(docs: DataFrame, weights: Sequence[int] = (1, 2, 3), max_repeats: int = 3) -> DataFrame:
     """The mixed corpus: the rows of ``docs``, each as often as the mix takes it.
 
     Needs the columns doc_id, text and source, and returns all columns of ``docs``.
     Null and empty texts have no words; they are taken at their source's rate.
     Repeated rows share one draw.
     """
-    sizes = docs.select("source", word_count("text").alias("size"))
-    targets = stage(source_targets(sizes, weights, max_repeats), "source-targets")
-    mix, copy = free_name(docs, "mix"), free_name(docs, "copy")
+    targets = mix_targets(stage(sized_documents(docs), "document-sizes"), weights, max_repeats)
+    mix, copy, key = (free_name(docs, name) for name in ("mix", "copy", "draw_key"))
     repeated = F.explode(F.array_repeat(F.lit(0), F.col(mix)["copies"]))
-    return with_mix(docs, targets, mix, seed).withColumn(copy, repeated).select(*docs.columns)
+    return with_mix(docs.withColumn(key, draw_key()), targets, mix, key).withColumn(copy, repeated).select(*docs.columns)
 
 
 def mixing_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -96,9 +121,6 @@ def mixing_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     Returns doc_id, size (words), source_size, target (words the mix should take
     from the document's source) and taken (words it takes, repeats counted).
     """
-    docs = read_table(spark, tables_dir, "documents")
-    text = F.when(docs["doc_id"].isNull(), docs["text"]).alias("text")
-    sized = stage(docs.select("doc_id", "source", word_count("text").alias("size"), text), "document-sizes")
-    targets = stage(source_targets(sized), "source-targets")
-    return with_mix(sized, targets, "mix").select(
+    sized = stage(sized_documents(read_table(spark, tables_dir, "documents")), "document-sizes")
+    return with_mix(sized, mix_targets(sized), "mix").select(
         "doc_id", "size", "mix.source_size", "mix.target", (F.col("size") * F.col("mix.copies")).alias("taken"))

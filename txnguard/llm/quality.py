@@ -105,15 +105,16 @@ def fit_positive_unlabelled(good: np.ndarray, unlabelled: np.ndarray, prior: flo
 def fit_quality(docs: DataFrame, labels: DataFrame, folds: int = 5, sample: int = 8_000) -> QualityModel | None:
     """Learns from ``docs`` (doc_id, text) and ``labels`` (doc_id, quality: 1 for good documents).
 
-    The network learns from at most ``sample`` trusted documents and as many unlabelled ones, those first in
-    hash order; the mean and spread of each measure are those of all ``docs``.  No label of fold 0 is read.  The share of good documents is estimated from all other
-    labels.  Returns None when no trusted document is found.
+    The network learns from at most ``sample`` trusted documents and as many others of ``labels``, whose labels it is not
+    told; both are those first in hash order.  The mean and spread of each measure are those of all ``docs``.  No row of
+    fold 0 is used.  The share of good documents is estimated from all other labels.  Returns None when no trusted
+    document is found.
     """
     known = labels.where((fold("doc_id", folds) != 0) & F.col("quality").isNotNull())
     prior = known.agg(F.avg(F.col("quality").cast("double"))).first()[0]
     first = lambda ids: ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
     trusted = first(known.where("quality = 1").select("doc_id").distinct()).withColumn("trusted", F.lit(True))
-    others = first(docs.where(fold("doc_id", folds) != 0).select("doc_id").distinct()).withColumn("trusted", F.lit(False))
+    others = first(labels.where(fold("doc_id", folds) != 0).select("doc_id").distinct()).withColumn("trusted", F.lit(False))
     chosen = stage(trusted.unionByName(others).withColumnRenamed("doc_id", "chosen_id"), "quality-sample")
     measures = F.pandas_udf(lambda texts: pd.Series([describe(t) for t in texts]), "array<double>")
     rows = (docs.select("doc_id", "text").join(chosen, F.col("doc_id") == F.col("chosen_id"))
