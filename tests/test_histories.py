@@ -22,6 +22,13 @@ def test_velocity_by_hand(spark):
                    6: (0, 0.0, 0, 0.0), 7: (0, 0.0, 1, -2.5), 8: (1, 0.0, 1, 0.0)}
 
 
+def test_velocity_of_vast_amounts(spark):
+    inf = float("inf")
+    got = velocities(spark, [(i, 1, 1_000 * i, a) for i, a in enumerate((2e18, -5e17, inf, 3.0, -inf, 1.0))] + [(9, 1, 90_000, 1.0)])
+    assert [got[i][1] for i in range(5)] == [0.0, 2e18, 1.5e18, inf, inf] and got[5][1] != got[5][1]
+    assert [got[i][3] == inf for i in range(4)] == [False, False, False, True] and got[5][3] != got[5][3] and got[9][3] == -inf
+
+
 def test_velocity_of_a_busy_card_by_brute_force(spark):
     rng = random.Random(3)
     rows = [(i, int(rng.random() < 0.3), rng.randrange(-50_000, 250_000), rng.randrange(-500, 9_999) / 100) for i in range(900)]

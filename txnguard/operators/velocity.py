@@ -20,11 +20,16 @@ def card_velocity(current: DataFrame, card: str = "card_id") -> DataFrame:
     """Count and amount of the card's transactions in the hour and in the day before each one.
 
     ``current`` has one row per transaction: txn_id, the card, time_seconds and amount.  Transactions of
-    the same second do not count for each other.  Amounts are added as decimals with ten places; null and
-    NaN add nothing, nor do amounts of 1e18 or more.  Without a time the four features are null.
+    the same second do not count for each other.  Amounts are added as decimals, with ten places below 1e18 and with none
+    above; those of 1e30 or more count as infinite.  Null and NaN add nothing.  Without a time the four features are null.
     """
-    seconds = (current.where(F.col(TIME_SECONDS).isNotNull()).groupBy(card, TIME_SECONDS)
-               .agg(F.count("*").alias("n"), F.sum(F.col(AMOUNT).try_cast("decimal(28,10)")).alias("total")))
+    amount = F.when(~F.isnan(AMOUNT), F.col(AMOUNT))
+    size = F.abs(amount)
+    seconds = current.where(F.col(TIME_SECONDS).isNotNull()).groupBy(card, TIME_SECONDS).agg(
+        F.count("*").alias("n"),
+        F.sum(F.when(size < 1e18, amount).try_cast("decimal(28,10)")).alias("total"),
+        F.sum(F.when((size >= 1e18) & (size < 1e30), amount).try_cast("decimal(38,0)")).alias("large"),
+        F.count_if(amount >= 1e30).alias("above"), F.count_if(amount <= -1e30).alias("below"))
     day = F.col(TIME_SECONDS) - F.pmod(TIME_SECONDS, F.lit(DAY))
     parts = seconds.withColumn("day", F.explode(F.array(day, F.try_add(day, F.lit(DAY)))))
     in_order = Window.partitionBy(card, "day").orderBy(TIME_SECONDS)
@@ -36,10 +41,15 @@ def card_velocity(current: DataFrame, card: str = "card_id") -> DataFrame:
     def before(column: str, period: int) -> Column:
         return until(column, 1) - until(column, period + 1)
 
+    def amounts_before(period: int) -> Column:
+        infinite = (F.when(before("above", period) > 0, F.lit(float("inf"))).otherwise(0.0)
+                    + F.when(before("below", period) > 0, F.lit(float("-inf"))).otherwise(0.0))
+        return before("total", period).cast("double") + before("large", period).cast("double") + infinite
+
     features = parts.select(
         F.col(card).alias("busy_card"), F.col(TIME_SECONDS).alias("second"), "day",
-        before("n", HOUR).alias("n_1h"), before("total", HOUR).cast("double").alias("amount_1h"),
-        before("n", DAY).alias("n_24h"), before("total", DAY).cast("double").alias("amount_24h"),
+        before("n", HOUR).alias("n_1h"), amounts_before(HOUR).alias("amount_1h"),
+        before("n", DAY).alias("n_24h"), amounts_before(DAY).alias("amount_24h"),
     ).where(F.col("second") >= F.col("day"))
     return (current.join(features, (F.col(card) == F.col("busy_card")) & (F.col(TIME_SECONDS) == F.col("second")), "left")
             .select(KEY, card, TIME_SECONDS, "n_1h", "amount_1h", "n_24h", "amount_24h"))
