@@ -1,7 +1,10 @@
 """Uploaded CSV lines: header spellings, dirty lines, typing, quarantine and discovery."""
 
+import os
+
 import pytest
 
+from oracle import canonical
 from txnguard.sources import landing
 
 HEADER = "Time," + ",".join(f"V{i}" for i in range(1, 29)) + ",Amount,Class"
@@ -89,11 +92,19 @@ def test_schema_discovery(lines):
     assert got["class"].inferred_type == "bigint"
 
 
-def test_whole_files_match_lines(spark, lines):
-    files = spark.createDataFrame([(p, "\n".join(t) + "\n") for p, t in FILES.items()],
-                                  "file_path string, value string")
-    streamed = landing.typed_rows(landing.classify_lines(landing.whole_files_to_lines(files)))
-    batch = landing.landing_to_rows(lines)
-    from oracle import canonical
-
-    assert canonical(streamed.collect()) == canonical(batch.collect())
+@pytest.mark.parametrize("split_bytes", [400, 1 << 20])
+def test_files_read_in_splits_match_lines(spark, lines, scratch, split_bytes):
+    os.makedirs(f"{scratch}/up/deep")
+    for path, texts in {**FILES, "up/deep/long.csv": FILES["up/a.csv"] * 40, "up/empty.csv": []}.items():
+        with open(f"{scratch}/{path}", "w", encoding="utf-8", newline="") as out:
+            out.write("\n".join(texts) + "\n" * (path != "up/b.csv" and bool(texts)))
+    own = spark.newSession()
+    own.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    read = landing.read_lines(own, scratch, f"{scratch}-lines")
+    splits = own.read.parquet(f"{scratch}-lines").select("file_path", "split_start").distinct().count()
+    assert splits == 4 if split_bytes > 400 else splits > 100
+    more = [("up/deep/long.csv", i + 1, text) for i, text in enumerate(FILES["up/a.csv"] * 40)]
+    known = lines.unionByName(spark.createDataFrame(more, lines.schema))
+    first = lambda df: {(r.file_path, r.line_no): r.line.removeprefix("\ufeff") for r in df.collect()}
+    assert first(read) == first(known)
+    assert canonical(landing.landing_to_rows(read).collect()) == canonical(landing.landing_to_rows(known).collect())

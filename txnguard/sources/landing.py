@@ -15,7 +15,7 @@ projection of built-in expressions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txnguard.functions.numeric import DECIMAL_TEXT, INTEGER_TEXT, trim_ascii
@@ -213,6 +213,10 @@ def schema_discovery(parsed: DataFrame) -> DataFrame:
                           "n_string", "n_null"))
 
 
+#: How to read files as text whose lines end in a line feed; a carriage return before it stays.
+TEXT_LINES = {"recursiveFileLookup": "true", "lineSep": "\n"}
+
+
 def relative_path(spark: SparkSession, folder: str) -> Column:
     """The path of the file a row was read from, relative to ``folder``."""
     root = qualify(spark, folder).rstrip("/") + "/"
@@ -220,25 +224,27 @@ def relative_path(spark: SparkSession, folder: str) -> Column:
     return F.when(F.startswith(path, F.lit(root)), F.substring(path, len(root) + 1, 1 << 30)).otherwise(path)
 
 
-def read_whole_files(spark: SparkSession, folder: str) -> DataFrame:
-    """(file_path, value): each file under ``folder``, sub-folders included, as one row."""
-    files = spark.read.option("recursiveFileLookup", "true").text(folder, wholetext=True)
-    return files.select(relative_path(spark, folder).alias("file_path"), "value")
+def lines_by_split(spark: SparkSession, files: DataFrame, folder: str) -> DataFrame:
+    """(file_path, split_start, line) of text ``files``, read from ``folder`` with the options of :data:`TEXT_LINES`."""
+    return files.select(relative_path(spark, folder).alias("file_path"), F.col("_metadata.file_block_start").alias("split_start"),
+                        F.col("value").alias("line"))
 
 
-def whole_files_to_lines(files: DataFrame, content: str = "value") -> DataFrame:
-    """(file_path, content) rows, one per whole file, to (file_path, line_no, line, names, positions).
+def number_lines(lines: DataFrame, path: str) -> DataFrame:
+    """(file_path, line_no, line) from the rows of :func:`lines_by_split`, which are stored under ``path``.
 
-    A final newline ends the last line rather than starting an empty one.
-    Each row already holds its header, so no join is needed.
+    Spark reads a large file in several splits, and each task knows only the order of the lines in its own.  So lines are
+    counted by split, and the counts of a file's earlier splits are added.  A final line feed ends the last line.
     """
-    parts = F.split(F.col(content), "\n", -1)
-    trimmed = F.when(F.element_at(parts, -1) == "", F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)
-    with_lines = files.select("file_path", trimmed.alias("_lines"))
-    # Derive the header before exploding, so no exploded row carries the whole file.
-    with_header = (with_lines.select("file_path", "_lines",
-                                     header_names(F.element_at(F.col("_lines"), 1)).alias("names"))
-                             .withColumn("positions", _positions(F.col("names"))))
-    return (with_header.select("file_path", "names", "positions", F.posexplode("_lines").alias("pos", "line"))
-                       .select("file_path", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line",
-                               "names", "positions"))
+    lines.withColumn("place", F.monotonically_increasing_id()).write.mode("overwrite").parquet(path)
+    stored = lines.sparkSession.read.parquet(path)
+    earlier = Window.partitionBy("file_path").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
+    splits = stored.groupBy("file_path", "split_start").agg(F.min("place").alias("first"), F.count("*").alias("n")).select(
+        "file_path", "split_start", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) + 1 - F.col("first")).alias("offset"))
+    return stored.join(splits, ["file_path", "split_start"]).select(
+        "file_path", (F.col("place") + F.col("offset")).alias("line_no"), "line")
+
+
+def read_lines(spark: SparkSession, folder: str, path: str) -> DataFrame:
+    """(file_path, line_no, line) of every file under ``folder``, sub-folders included; the lines are stored under ``path``."""
+    return number_lines(lines_by_split(spark, spark.read.options(**TEXT_LINES).text(folder), folder), path)

@@ -195,37 +195,31 @@ def start_dedupe(stream: DataFrame, output: str, checkpoint: str) -> StreamingQu
 
 # -- landing files ---------------------------------------------------------
 
-def landing_file_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Each new uploaded file as one row: (file_path relative to ``folder``, text)."""
-    reader = (stream_session(spark).readStream.format("text").option("wholetext", "true")
-              .option("recursiveFileLookup", "true"))
+def landing_line_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The lines of each new uploaded file, a large one in several splits.  A file never spans two micro-batches."""
+    reader = stream_session(spark).readStream.options(**landing.TEXT_LINES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    files = reader.load(folder)
-    return files.select(landing.relative_path(spark, folder).alias("file_path"), F.col("value"))
+    return landing.lines_by_split(spark, reader.text(folder), folder)
 
 
 def start_landing_ingest(spark: SparkSession, folder: str, output: str, checkpoint: str,
                          max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Parses each arriving file whole (its header is in the same row, so no
-    join is needed) into typed rows and quarantined lines, written per batch."""
-    files = landing_file_stream(spark, folder, max_files_per_trigger)
-    parsed = landing.classify_lines(landing.whole_files_to_lines(files))
-
-    def both(batch: DataFrame, batch_id: int) -> None:
-        typed_dir = join_path(output, "transactions", f"batch={batch_id:012d}")
-        bad_dir = join_path(output, "quarantine", f"batch={batch_id:012d}")
+    """Parses arriving files into typed rows and quarantined lines, written per batch beside the lines as they came."""
+    def parse(batch: DataFrame, batch_id: int) -> None:
+        raw_dir, typed_dir, bad_dir = (join_path(output, name, f"batch={batch_id:012d}")
+                                       for name in ("lines", "transactions", "quarantine"))
         if exists(spark, join_path(typed_dir, "_SUCCESS")) and exists(spark, join_path(bad_dir, "_SUCCESS")):
             return
-        batch.persist()
+        parsed = landing.parse_lines(landing.number_lines(batch, raw_dir)).persist()
         try:
-            landing.typed_rows(batch).write.mode("overwrite").parquet(typed_dir)
-            landing.quarantine(batch).write.mode("overwrite").parquet(bad_dir)
+            landing.typed_rows(parsed).write.mode("overwrite").parquet(typed_dir)
+            landing.quarantine(parsed).write.mode("overwrite").parquet(bad_dir)
         finally:
-            batch.unpersist()
+            parsed.unpersist()
 
-    return (parsed.writeStream.option("checkpointLocation", checkpoint)
-                  .foreachBatch(both).trigger(availableNow=True).start())
+    return (landing_line_stream(spark, folder, max_files_per_trigger).writeStream
+            .option("checkpointLocation", checkpoint).foreachBatch(parse).trigger(availableNow=True).start())
 
 
 def read_landed(spark: SparkSession, output: str) -> tuple[DataFrame, DataFrame]:
