@@ -10,7 +10,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ["card_txns", "model_scores", "landing_lines", "bi_manifests"]
+TABLES = ["card_txns", "model_scores", "landing_lines", "bi_manifests", "txn_messages"]
 
 
 def data_root() -> str:

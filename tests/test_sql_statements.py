@@ -36,6 +36,8 @@ JOBS = {
     "rescore_with_corrected_labels": scores.rescore_with_corrected_labels,
     "scores_quality_check": scores.scores_quality_check,
     "score_drift_by_day": scores.score_drift_by_day,
+    "model_auc": scores.model_auc,
+    "fraud_by_channel": transactions.fraud_by_channel,
     "merchant_detection_report": scores.merchant_detection_report,
     "export_predictions_csv": scores.export_predictions_csv,
     "export_metrics_csv": scores.export_metrics_csv,
@@ -65,7 +67,7 @@ TIE_FREE = [
     "evaluation_metrics", "confusion_matrix", "fraud_by_amount_range", "kpi_summary",
     "threshold_sweep", "probability_calibration", "scores_quality_check", "score_drift_by_day",
     "export_predictions_csv", "export_metrics_csv", "normalize_columns", "schema_discovery",
-    "landing_line_quarantine", "landing_to_catalog", "late_arrival_report", "bi_manifest_import",
+    "landing_line_quarantine", "landing_to_catalog", "late_arrival_report", "bi_manifest_import", "model_auc",
 ]
 
 

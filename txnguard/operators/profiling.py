@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnguard.functions.numeric import weekend_flag_weekly
+from txnguard.functions.numeric import trim_ascii, weekend_flag_weekly
 from txnguard.operators.cleaning import clean_feature_table, repair_rows
 from txnguard.operators.columns import AMOUNT, KEY, LABEL, LOADED_AT, TIME_STRUCT
 from txnguard.operators.current import latest_per_key
@@ -45,6 +45,12 @@ def event_time(seconds: Column, start: dt.datetime = CAPTURE_START) -> Column:
     return F.timestamp_micros(F.try_multiply(since_epoch, F.lit(1_000_000)))
 
 
+def event_date(seconds: Column, start: dt.datetime = CAPTURE_START) -> Column:
+    """The UTC date of capture start plus a count of seconds, whatever the session time zone; null outside the years 1 to 9999."""
+    days = F.floor((seconds.cast("double") + int(start.timestamp())) / 86_400)
+    return F.when(days.between(-719_162, 2_932_896), F.date_from_unix_date(days.cast("int")))
+
+
 def late_arrival_report(raw: DataFrame, start: dt.datetime = CAPTURE_START,
                         late_s: float = 3600.0, very_late_s: float = 86400.0) -> DataFrame:
     """Per event date: rows, rows landing over an hour and over a day late, worst delay."""
@@ -53,11 +59,7 @@ def late_arrival_report(raw: DataFrame, start: dt.datetime = CAPTURE_START,
     landed_us = F.unix_micros(F.col(LOADED_AT)) - F.lit(start_s * 1_000_000)
     exact_us = F.try_subtract(landed_us, F.try_multiply(seconds, F.lit(1_000_000)))  # null if seconds are out of range
     delay = F.coalesce(exact_us / F.lit(1e6), landed_us / F.lit(1e6) - seconds.cast("double"))
-    # The UTC date from whole days since the epoch, whatever the session time zone.  A time
-    # outside the years 1 to 9999 has no date.
-    days = F.floor((seconds.cast("double") + start_s) / 86_400)
-    event_date = F.when(days.between(-719_162, 2_932_896), F.date_from_unix_date(days.cast("int")))
-    rows = raw.where(seconds.isNotNull()).select(event_date.alias("event_date"), delay.alias("delay"))
+    rows = raw.where(seconds.isNotNull()).select(event_date(seconds, start).alias("event_date"), delay.alias("delay"))
     return rows.groupBy("event_date").agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("delay") > late_s).alias("late"),
@@ -142,12 +144,31 @@ def merchant_fraud_profile(raw: DataFrame, merchant: str = "merchant_id") -> Dat
                          "refunds", "avg_amount", "max_amount")
 
 
+def fraud_by_channel(current: DataFrame, messages: DataFrame) -> DataFrame:
+    """channel, country, n, frauds, unlabeled, fraud_rate_pct (of the labeled) and fraud_amount.
+
+    ``current`` has one row per transaction; the message with the greatest id says where and how it was made.  Names are
+    compared without case and outer white space; empty ones, and those of transactions without a message, are null.
+    """
+    name = lambda c: F.nullif(F.lower(trim_ascii(F.col("last")[c])), F.lit("")).alias(c)
+    last = messages.groupBy(KEY).agg(F.max(F.struct("message_id", "channel", "country")).alias("last"))
+    y, a = F.col(LABEL), F.col(AMOUNT)
+    unlabeled = F.count_if(y.isNull() | ~y.isin(0, 1))
+    return current.join(last, KEY, "left").select(LABEL, AMOUNT, name("channel"), name("country")).groupBy(
+        "channel", "country").agg(
+        F.count("*").alias("n"), F.count_if(y == 1).alias("frauds"), unlabeled.alias("unlabeled"),
+        F.try_divide(100.0 * F.count_if(y == 1), F.count("*") - unlabeled).alias("fraud_rate_pct"),
+        F.coalesce(F.sum(F.when((y == 1) & ~F.isnan(a), a)), F.lit(0.0)).alias("fraud_amount"))
+
+
 __all__ = [
     "CAPTURE_START",
     "amount_band_quantiles",
     "class_balance",
     "clean_feature_table",
+    "event_date",
     "event_time",
+    "fraud_by_channel",
     "late_arrival_report",
     "merchant_fraud_profile",
     "stage_row_counts",

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -28,13 +30,23 @@ def output_folder(spark: SparkSession, name: str) -> str:
     return join_path(work_dir(spark), "outputs", f"{name}-{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}")
 
 
+def lasting_folder(spark: SparkSession, name: str, source: str) -> str:
+    """The folder in which every run of a job over ``source`` continues what earlier ones have committed."""
+    return join_path(durable_dir(spark), name, hashlib.sha256(source.encode()).hexdigest()[:16])
+
+
 def models_root(spark: SparkSession) -> str:
     return join_path(durable_dir(spark), "models")
 
 
 def save_model(spark: SparkSession, model: PipelineModel, name: str, source: str,
                root: str | None = None) -> str:
-    """Saves a fitted pipeline under a new version folder and records it.
+    """Saves a fitted pipeline under a new version folder and records it."""
+    return save_version(spark, model.write().save, name, source, root)
+
+
+def save_version(spark: SparkSession, write: Callable[[str], object], name: str, source: str, root: str | None = None) -> str:
+    """Lets ``write`` save something fitted under a new version folder, and records it.
 
     Versions are never overwritten: each save gets its own folder and its own
     record, so a reader can always go back to an earlier model.
@@ -42,7 +54,7 @@ def save_model(spark: SparkSession, model: PipelineModel, name: str, source: str
     root = root or models_root(spark)
     version = f"{name}-{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
     path = join_path(root, version)
-    model.write().save(path)
+    write(path)
     record = {"version": version, "path": path, "name": name, "source": source}
     write_text_file(spark, join_path(root, "_versions", f"{time.time_ns():020d}-{version}.json"),
                     json.dumps(record))

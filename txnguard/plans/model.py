@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnguard.operators import cleaning, drift, features, forest, metrics, profiling, split
+from txnguard.operators import cleaning, drift, features, forest, metrics, profiling, split, trees
 from txnguard.operators.columns import AMOUNT, FEATURES, KEY, LABEL, TIME_SECONDS
 from txnguard.plans.common import (latest_model, output_folder, put_in_service, read_table, save_model,
-                                   source_id)
+                                   save_version, source_id)
 from txnguard.session import join_path
 from txnguard.sinks import exports
 from txnguard.sources import landing
@@ -17,10 +18,11 @@ from txnguard.sources.schema import schema_count_columns, schema_report_from_cou
 
 TXNS = "card_txns"
 FOREST = "fraud-forest"
+ISOLATION = "isolation-trees"
 
 
 def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cleaning.clean_feature_table(read_table(spark, tables_dir, TXNS))
+    return cleaning.clean_feature_table(read_table(spark, tables_dir, TXNS).drop("card_id", "merchant_id"))
 
 
 def _stored_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -61,7 +63,8 @@ def _valid_with_side(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fit_and_save(spark: SparkSession, tables_dir: str, settings: forest.ForestSettings = forest.ForestSettings()):
     """Fits scaler and forest on the training side and saves them together."""
-    train = _valid_with_side(spark, tables_dir).where(~F.col("is_test"))
+    valid = _stored_clean(spark, tables_dir).where(F.col("is_valid"))
+    train = split.train_test_split(valid).where(~F.col("is_test"))
     model = forest.fit_forest(train, settings)
     path = save_model(spark, model, FOREST, source_id(spark, tables_dir))
     return model, path
@@ -160,7 +163,7 @@ def score_uploads(spark: SparkSession, folder: str, model_path: str, out: str |
     """
     out = out or output_folder(spark, "score_uploads")
     parsed_path = join_path(out, "_parsed")
-    landing.classify_lines(landing.whole_files_to_lines(landing.read_whole_files(spark, folder))).write.parquet(parsed_path)
+    landing.parse_lines(landing.read_lines(spark, folder, join_path(out, "_lines"))).write.parquet(parsed_path)
     parsed = cleaning.with_features(spark.read.parquet(parsed_path))
     complete = F.col("is_data") & F.forall(F.array(*(F.col(c).cast("double") for c in FEATURES)),
                                            lambda x: x.isNotNull() & ~F.isnan(x))
@@ -174,6 +177,38 @@ def score_uploads(spark: SparkSession, folder: str, model_path: str, out: str |
     return exports.read_exact_csv(spark, path, scored.schema)
 
 
+def explain_flagged(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Why held-out transactions were flagged: how much every feature raised or lowered the fraud probability.
+
+    One row per flagged transaction and feature.  ``base``, the forest's average fraud share, plus a transaction's
+    contributions is its fraud_probability.
+    """
+    path = saved_or_trained(spark, tables_dir)
+    found = trees.forest_trees(spark, path)
+    scored = forest.load(path).transform(_valid_with_side(spark, tables_dir).where(F.col("is_test")))
+    p = vector_to_array("probability")[1]
+    flagged = scored.where(p > 0.5).select(
+        KEY, p.alias("fraud_probability"), F.lit(float(found.value[found.roots].mean())).alias("base"),
+        F.array(*(F.col(c).cast("double") for c in FEATURES)).alias("value"),
+        trees.contributions(found, vector_to_array("scaled_features")).alias("contribution"))
+    names = F.array(*map(F.lit, FEATURES)).alias("feature")
+    return (flagged.select(KEY, "fraud_probability", "base", F.posexplode(F.arrays_zip(names, "value", "contribution")))
+            .select(KEY, "fraud_probability", "base", (F.col("pos") + 1).alias("position"), "col.*"))
+
+
+def unlabelled_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How unusual each current transaction is among all, from 0 to 1, without any use of fraud labels.
+
+    The trees are saved, and a later call over the same transactions loads them; ``trees.anomaly_score`` scores new ones.
+    """
+    features = F.array(*(F.col(c).cast("double") for c in FEATURES)).alias("features")
+    complete = F.forall("features", lambda x: x.isNotNull() & ~F.isnan(x))
+    rows = _clean(spark, tables_dir).select(KEY, features).where(complete)
+    source = source_id(spark, tables_dir)
+    path = latest_model(spark, ISOLATION, source) or save_version(spark, lambda p: trees.fit_isolation(rows, p), ISOLATION, source)
+    return rows.select(KEY, trees.anomaly_score(spark, path, F.col("features")).alias("anomaly_score"))
+
+
 def train_and_evaluate(spark: SparkSession, tables_dir: str, out: str | None = None,
                        table: str = TXNS, settings: forest.ForestSettings = forest.ForestSettings()) -> DataFrame:
     """The whole job, from the catalog table to the six hold-out metrics.
@@ -224,6 +259,7 @@ def train_and_evaluate(spark: SparkSession, tables_dir: str, out: str | None = N
 
 __all__ = [
     "assemble_feature_vectors",
+    "explain_flagged",
     "feature_drift_report",
     "feature_scaling_stats",
     "fit_and_save",
@@ -236,4 +272,5 @@ __all__ = [
     "score_with_saved_model",
     "train_and_evaluate",
     "train_test_split",
+    "unlabelled_anomaly_scores",
 ]

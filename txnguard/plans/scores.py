@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnguard.operators import history, metrics
+from txnguard.operators import history, intervals, metrics, ranking
 from txnguard.operators.columns import KEY, LOADED_AT
 from txnguard.operators.current import latest_per_key
 from txnguard.plans.common import output_folder, read_table
@@ -94,6 +94,16 @@ def scores_quality_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.scores_quality_check(scores(spark, tables_dir))
 
 
+def model_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well each model version ranks frauds above normal transactions, whatever the threshold."""
+    return ranking.model_auc(scores(spark, tables_dir), output_folder(spark, "ranked_scores"))
+
+
+def metric_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The six named metrics per model version, each with the interval that holds it in 95% of resamples."""
+    return intervals.metric_intervals(scores(spark, tables_dir))
+
+
 def rescore_with_corrected_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exported predictions judged against the latest corrected labels."""
     txns = read_table(spark, tables_dir, TXNS).select(KEY, LOADED_AT, "class")

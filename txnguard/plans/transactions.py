@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnguard.functions.numeric import parse_decimal_text, weekend_flag_approx, weekend_flag_weekly
 from txnguard.functions.numeric import amount_log as amount_log_expr
-from txnguard.operators import cleaning, history, profiling, velocity
-from txnguard.operators.columns import FEATURES, KEY, LOADED_AT, select_features as feature_list
+from txnguard.operators import cleaning, history, network, profiling, reach, velocity
+from txnguard.operators.columns import AMOUNT, FEATURES, KEY, LABEL, LOADED_AT, select_features as feature_list
 from txnguard.operators.current import current_transactions as current_rows
 from txnguard.operators.current import latest_per_key
-from txnguard.plans.common import output_folder, read_table
+from txnguard.plans.common import lasting_folder, output_folder, read_table, source_id
 from txnguard.sinks.keyed_table import KeyedTable
 from txnguard.sources.schema import schema_report as schema_report_of
 
@@ -117,6 +120,31 @@ def card_velocity_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return velocity.card_velocity(spark.read.parquet(out))
 
 
+def card_merchant_risk(spark: SparkSession, tables_dir: str,
+                       known_at: dt.datetime = dt.datetime(2024, 3, 25, tzinfo=dt.timezone.utc)) -> DataFrame:
+    """A fraud risk for every card and merchant, from what was known at a moment, for use as a feature of later transactions."""
+    known = raw(spark, tables_dir).where(F.col(LOADED_AT) < F.lit(known_at)).select(KEY, LOADED_AT, "card_id", "merchant_id", LABEL)
+    return network.card_merchant_risk(latest_per_key(known).where(F.col(LABEL).isin(0, 1)), output_folder(spark, "network"))
+
+
+FOUR_WEEKS = [(dt.date(2024, 3, 4 + 7 * week), dt.date(2024, 3, 10 + 7 * week)) for week in range(4)]
+
+
+def card_reach_by_merchant(spark: SparkSession, tables_dir: str, store: str | None = None,
+                           periods: Sequence[tuple[dt.date, dt.date]] = (*FOUR_WEEKS, (FOUR_WEEKS[0][0], FOUR_WEEKS[-1][1]))
+                           ) -> DataFrame:
+    """Different cards at each merchant, by week and over all four weeks, from daily summaries kept in ``store``."""
+    store = store or output_folder(spark, "daily_cards")
+    reach.add_daily_cards(raw(spark, tables_dir), store)
+    return reach.card_reach(spark, store, periods)
+
+
+def fraud_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fraud rates and losses by payment channel and country, as each transaction's last network message gives them."""
+    current = latest_per_key(raw(spark, tables_dir).select(KEY, LOADED_AT, LABEL, AMOUNT))
+    return profiling.fraud_by_channel(current, read_table(spark, tables_dir, "txn_messages"))
+
+
 def transaction_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every version of every transaction, when it held and what it changed."""
     return history.transaction_history(raw(spark, tables_dir))
@@ -163,27 +191,39 @@ def load_increment(target: KeyedTable, source: DataFrame, until: int | None = No
         batch.unpersist()
 
 
+def load_in_runs(target: KeyedTable, source: DataFrame, until_marks: list[int] | None = None) -> None:
+    """Loads what no committed run has taken, in one run for each of ``until_marks`` that is still to come, and a last one."""
+    mark = target.high_water_mark()
+    new = source if mark is None else source.where(F.col(LOADED_AT) > F.timestamp_micros(F.lit(mark)))
+    for until in (until_marks if until_marks is not None else schedule_marks(new)):
+        if mark is None or until > mark:
+            load_increment(target, source, until)
+    load_increment(target, source)
+
+
 def incremental_txn_load(spark: SparkSession, tables_dir: str, root: str | None = None,
                          until_marks: list[int] | None = None) -> DataFrame:
     """Loads card_txns in scheduled runs (a backfill of a weekly schedule) into a
-    keyed target, then returns the target: per txn_id the latest row."""
+    keyed target, then returns the target: per txn_id the latest row.
+
+    A later call continues after the last commit.  ``root`` names the target of a growing table; without it, the target
+    belongs to the table as it is now."""
     source = raw(spark, tables_dir)
-    target = KeyedTable(spark, root or output_folder(spark, "incremental_txns"), KEY, LOADED_AT)
-    for until in (until_marks if until_marks is not None else schedule_marks(source)):
-        load_increment(target, source, until)
-    load_increment(target, source)
+    root = root or lasting_folder(spark, "incremental_txns", source_id(spark, tables_dir))
+    target = KeyedTable(spark, root, KEY, LOADED_AT)
+    load_in_runs(target, source, until_marks)
     return target.read().select(*source.columns)
 
 
 def feature_store_upsert(spark: SparkSession, tables_dir: str, root: str | None = None,
                          until_marks: list[int] | None = None) -> DataFrame:
-    """Keeps a keyed feature table current by merging scheduled batches of repaired rows."""
-    source = raw(spark, tables_dir)
-    features = cleaning.repair_rows(source, keep=(LOADED_AT,))
-    store = KeyedTable(spark, root or output_folder(spark, "feature_store"), KEY, LOADED_AT)
-    for until in (until_marks if until_marks is not None else schedule_marks(source)):
-        load_increment(store, features, until)
-    load_increment(store, features)
+    """Keeps a keyed feature table current by merging scheduled batches of repaired rows.
+
+    A later call continues after the last commit; see :func:`incremental_txn_load` for ``root``."""
+    features = cleaning.repair_rows(raw(spark, tables_dir), keep=(LOADED_AT,))
+    root = root or lasting_folder(spark, "feature_store", source_id(spark, tables_dir))
+    store = KeyedTable(spark, root, KEY, LOADED_AT)
+    load_in_runs(store, features, until_marks)
     return store.read().select(*cleaning.CLEAN_COLUMNS, LOADED_AT)
 
 
@@ -191,12 +231,15 @@ __all__ = [
     "FEATURES",
     "amount_band_quantiles",
     "amount_log",
+    "card_merchant_risk",
+    "card_reach_by_merchant",
     "card_velocity_features",
     "class_balance",
     "clean_feature_table",
     "coerce_numeric",
     "current_transactions",
     "feature_store_upsert",
+    "fraud_by_channel",
     "incremental_txn_load",
     "invalid_row_quarantine",
     "late_arrival_report",

@@ -4,7 +4,8 @@ Layout under ``root``::
 
     data/run-<n>-<id>/      one merged batch (Parquet), written before its commit
     data/base-<n>-<id>/     a compacted snapshot covering runs 1..n
-    _commits/<n>.json       one small file per committed run, created atomically
+    _commits/<n>-run.json   one small file per committed run, created atomically
+    _commits/<n>-base.json  the same for a snapshot; earlier commits are not read again
 
 A run writes its batch to a fresh folder and only then creates its commit
 file; readers see committed folders only.  A run stopped before its commit
@@ -40,12 +41,14 @@ class KeyedTable:
 
     # -- commit log -----------------------------------------------------
     def commits(self) -> list[dict]:
+        """The commits since the last snapshot, that one included."""
         names = [n for n in list_names(self.spark, f"{self.root}/_commits") if n.endswith(".json")]
-        return [json.loads(read_text_file(self.spark, f"{self.root}/_commits/{n}")) for n in sorted(names)]
+        last = max((i for i, n in enumerate(names) if n.endswith("-base.json")), default=0)
+        return [json.loads(read_text_file(self.spark, f"{self.root}/_commits/{n}")) for n in names[last:]]
 
     def _commit(self, number: int, payload: dict) -> None:
         payload = dict(payload, number=number)
-        write_text_file(self.spark, f"{self.root}/_commits/{number:010d}.json", json.dumps(payload))
+        write_text_file(self.spark, f"{self.root}/_commits/{number:010d}-{payload['kind']}.json", json.dumps(payload))
 
     def high_water_mark(self) -> int | None:
         """The greatest committed mark (an integer such as microseconds since the epoch)."""
