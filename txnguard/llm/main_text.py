@@ -54,6 +54,9 @@ IMPLIED_ENDS = (
     ({"tr", "tbody", "thead", "tfoot"}, ("tr", "td", "th"), ("table",)),
     ({"h1", "h2", "h3", "h4", "h5", "h6"}, ("h1", "h2", "h3", "h4", "h5", "h6"), ("td", "th", "section", "article", "div")),
 )
+#: For each start tag the last two of these.
+ENDED_BY = {tag: [(ends, across) for starts, ends, across in IMPLIED_ENDS if tag in starts]
+            for starts, _, _ in IMPLIED_ENDS for tag in starts}
 
 
 class Element(NamedTuple):
@@ -107,6 +110,7 @@ class Lines(HTMLParser):
         self.open = [0]  # numbers of the open elements
         self.places: dict[str, list[int]] = defaultdict(list)  # where in ``open`` each tag stands
         self.tags = 0
+        self.unread = 0  # open elements whose text is not read
         self.text: list[str] = []
         self.lines: list[Line] = []
 
@@ -119,7 +123,7 @@ class Lines(HTMLParser):
 
     def innermost(self, tags: Iterable[str]) -> int:
         """The place of the innermost open element with one of these tags, or -1."""
-        return max((self.places[tag][-1] for tag in tags if self.places[tag]), default=-1)
+        return max([self.places[tag][-1] for tag in tags if self.places[tag]], default=-1)
 
     def close_from(self, place: int) -> None:
         """Ends the open elements from this place on."""
@@ -127,16 +131,16 @@ class Lines(HTMLParser):
             self.end_line()
         for number in self.open[place:]:
             self.places[self.elements[number].tag].pop()
+            self.unread -= self.elements[number].tag in UNREAD
         del self.open[place:]
 
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
         self.tags += 1
         if tag in BLOCK:
             self.end_line()
-        for starts, ends, across in IMPLIED_ENDS:
-            if tag in starts:
-                while (place := self.innermost(ends)) > self.innermost(across):
-                    self.close_from(place)
+        for ends, across in ENDED_BY.get(tag, ()):
+            while (place := self.innermost(ends)) > 0 and place > self.innermost(across):
+                self.close_from(place)
         if tag in VOID:
             return
         mark, plain = mark_of(tag, attributes, self.innermost(ARTICLE) >= 0)
@@ -145,6 +149,7 @@ class Lines(HTMLParser):
         self.elements.append(Element(tag, self.open[-1], mark, plain))
         self.places[tag].append(len(self.open))
         self.open.append(len(self.elements) - 1)
+        self.unread += tag in UNREAD
 
     def handle_endtag(self, tag: str) -> None:
         self.tags += 1
@@ -159,7 +164,7 @@ class Lines(HTMLParser):
         self.handle_starttag(tag, attributes)
 
     def handle_data(self, data: str) -> None:
-        if self.innermost(UNREAD) < 0:
+        if not self.unread:
             self.text.append(data)
 
 
