@@ -70,9 +70,12 @@ def search(queries: DataFrame, vectors: DataFrame, k: int = 5, shard_rows: int =
 
     A vector with the query's own id is not returned.  Rows with the same id are one query, or one match, with the
     best score that any of them reaches, so no match takes two ranks.  Shards of vectors meet blocks of queries, both of
-    bounded size, and the best of each shard are merged.  Returns query_id, rank, vec_id, score.
+    bounded size, and the best of each shard are merged.  There are more and smaller shards where that keeps all cores busy.
+    Returns query_id, rank, vec_id, score.
     """
-    shards, blocks = (max(1, -(-df.count() // n)) for df, n in ((vectors, shard_rows), (queries, block_rows)))
+    rows, blocks = vectors.count(), max(1, -(-queries.count() // block_rows))
+    tasks = 3 * vectors.sparkSession.sparkContext.defaultParallelism
+    shards = max(1, -(-rows // shard_rows), min(-(-tasks // blocks), rows // 1_000))
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     sharded = vectors.select("*", F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int").alias("shard"),
                              every(blocks).alias("part"))
