@@ -5,7 +5,6 @@ from txnguard.functions.numeric import (
     INTEGER_TEXT,
     amount_log,
     parse_decimal_text,
-    parse_integer_text,
     parse_whole_number_text,
     trim_ascii,
     weekend_flag_approx,
@@ -17,7 +16,6 @@ __all__ = [
     "INTEGER_TEXT",
     "amount_log",
     "parse_decimal_text",
-    "parse_integer_text",
     "parse_whole_number_text",
     "trim_ascii",
     "weekend_flag_approx",

@@ -49,12 +49,6 @@ def parse_decimal_text(c, nan_text: str | None = "NaN") -> Column:
     return parsed
 
 
-def parse_integer_text(c) -> Column:
-    """Text to bigint when it is an optionally signed run of digits in range."""
-    t = trim_ascii(c)
-    return F.when(t.rlike(INTEGER_TEXT), t.try_cast("bigint"))
-
-
 def parse_whole_number_text(c) -> Column:
     """Decimal or exponent text to bigint when its value is a whole number in
     bigint range (``1.2345e+05`` is 123450, ``86400.0`` is 86400)."""

@@ -92,7 +92,11 @@ def confusion_cells(scores: DataFrame, group: tuple[str, ...] = (VERSION,),
 def confusion_matrix(scores: DataFrame, group: tuple[str, ...] = (VERSION,),
                      actual: str = ACTUAL, predicted: str = PREDICTED) -> DataFrame:
     """Four rows per group, one per (actual, predicted) cell, zeros included."""
-    cells = confusion_cells(scores, group, actual, predicted)
+    return matrix_rows(confusion_cells(scores, group, actual, predicted), group)
+
+
+def matrix_rows(cells: DataFrame, group: tuple[str, ...] = (VERSION,)) -> DataFrame:
+    """The confusion matrix in long form, from its four counts."""
     grid = F.array(*[
         F.struct(F.lit(a).alias("actual"), F.lit(p).alias("predicted"), _c(name).alias("n"))
         for a, p, name in [(1.0, 1.0, "tp"), (0.0, 1.0, "fp"), (1.0, 0.0, "fn"), (0.0, 0.0, "tn")]
@@ -166,7 +170,13 @@ def band_label(amount: Column, edges: tuple[float, ...] = DEFAULT_BAND_EDGES) ->
 def fraud_by_amount_range(scores: DataFrame, edges: tuple[float, ...] = DEFAULT_BAND_EDGES,
                           group: tuple[str, ...] = (VERSION,), amount: str = "amount") -> DataFrame:
     """Per group and amount band: rows, frauds, detections and false alarms."""
-    rows = scored_rows(scores).withColumn("band", band_label(_c(amount), edges))
+    return count_by_amount_range(scored_rows(scores), edges, group, amount)
+
+
+def count_by_amount_range(scored: DataFrame, edges: tuple[float, ...] = DEFAULT_BAND_EDGES,
+                          group: tuple[str, ...] = (VERSION,), amount: str = "amount") -> DataFrame:
+    """The same for rows that are distinct and scored already."""
+    rows = scored.withColumn("band", band_label(_c(amount), edges))
     a, p = _c(ACTUAL), _c(PREDICTED)
     return rows.groupBy(*group, "band").agg(
         F.count(F.lit(1)).alias("n"),

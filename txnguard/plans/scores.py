@@ -192,8 +192,8 @@ def dashboard_refresh(spark: SparkSession, tables_dir: str, out: str | None = No
     base = spark.read.parquet(scored_path)
     cells = base.groupBy(metrics.VERSION).agg(*metrics.confusion_counts())
     kpi = cells.select(metrics.VERSION, *metrics.kpi_columns())
-    matrix = metrics.confusion_matrix(base)
-    bands = metrics.fraud_by_amount_range(base)
+    matrix = metrics.matrix_rows(cells)
+    bands = metrics.count_by_amount_range(base)
     kpi.write.parquet(join_path(out, "kpi"))
     matrix.write.parquet(join_path(out, "confusion_matrix"))
     bands.write.parquet(join_path(out, "amount_bands"))

@@ -98,8 +98,3 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
 
 def read_csv(spark: SparkSession, path: str, schema: StructType, header: bool = True) -> DataFrame:
     return spark.read.schema(schema).option("header", "true" if header else "false").csv(path)
-
-
-def unique_folder(base: str, name: str) -> str:
-    """A new folder name under ``base`` for one run's output."""
-    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"

@@ -60,10 +60,3 @@ def register_table(spark: SparkSession, table: str, path: str, format_: str = "p
 def catalog_scan(spark: SparkSession, table: str, database: str | None = None) -> DataFrame:
     """The whole table, read by its catalog name."""
     return spark.table(_qualified(database, table).replace("`", ""))
-
-
-def register_folder_tables(spark: SparkSession, folder: str, names: list[str],
-                           database: str | None = None) -> list[str]:
-    """Registers ``<folder>/<name>.parquet`` under each name (a table folder as a catalog)."""
-    return [register_table(spark, n, f"{folder.rstrip('/')}/{n}.parquet", "parquet", database=database)
-            for n in names]
