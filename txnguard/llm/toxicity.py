@@ -1,22 +1,22 @@
-"""Toxicity scores by a support vector machine with a string kernel.
+"""Toxicity scores by a support vector machine with a string kernel on sentences.
 
-Two words are alike when they share subsequences of letters, and gaps count against them, so an insult
-is still recognised with letters inserted, left out or spelled apart.  Nyström landmarks turn this kernel into a
-short vector for each word.  A linear machine on these vectors tells insults from other words, and a text
-is as toxic as its worst sentence, which is as toxic as its worst word.
+Two pieces of a sentence are alike when they share subsequences of letters, and gaps count against them. So an insult is
+still recognised with letters inserted, left out or spelled apart, and so is abuse made of several ordinary words.
+Nyström landmarks turn this kernel into a short vector for each piece, and a linear machine on these vectors tells toxic
+pieces from others. A text is as toxic as its worst sentence, which is as toxic as its worst piece.
 
-Labels are given for documents, not words: the machine learns from labelled documents, starting with the words that
-only toxic ones use.
+Labels are given for documents. All sentences of clean documents are clean; of toxic ones, those are taken for toxic that
+hold a phrase which toxic documents use much more often than clean ones.
 """
 
 from __future__ import annotations
 
 import re
+import unicodedata
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import chain, combinations
-from zlib import crc32
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -25,115 +25,106 @@ from pyspark.sql import functions as F
 
 from txnguard.llm.staging import fold, read_table, stage
 
-#: Stands before each word, so that subsequences can tell its beginning.
-START = "^"
-#: Longer words are read in overlapping windows of this many letters.
-WINDOW = 24
-NO_LETTER = re.compile(r"[\W\d_]+")
-#: Letters are told apart up to this many.
-ALPHABET = 97
+#: Letters are told apart up to this many; number 0 is white space.
+ALPHABET = 32
+#: The subsequences that start at this many neighbouring letters make a piece.
+STARTS = 12
+#: A subsequence has four letters and ends at most this many letters after its first.
+REACH = 6
+#: Letters that a piece covers.
+PIECE = STARTS + REACH
 #: What each letter of a span costs a shared subsequence.
 DECAY = 0.6
-EDGES = ".,;:!?\"'()[]{}<>«»„“”‚‘’…"
+#: Longer texts are scored in overlapping blocks of this many letters.
+BLOCK = 50_000
+#: Sentences end at these signs; one without them is cut at 400 characters.
+SENTENCE = r"[^.!?\n]{1,400}"
 
 
-def units(text: str | None) -> list[str]:
-    """The words of a text in lower case, without punctuation around them.
+def _letter_number(point: int) -> int:
+    """1 to 26 for Latin letters, accents aside, 27 to 31 for others, 0 for white space, -1 for signs and digits."""
+    sign = unicodedata.normalize("NFD", chr(point).lower())[0]
+    if "a" <= sign <= "z":
+        return ord(sign) - ord("a") + 1
+    return 27 + point % 5 if sign.isalpha() else 0 if sign.isspace() else -1
 
-    A word with signs or digits inside counts again without them, and a run of single letters, as in a word
-    spelled apart, counts as one more word.
+
+NUMBERS = np.array([_letter_number(point) for point in range(0x3000)], np.int8)
+
+
+def letters(text: str | None) -> np.ndarray:
+    """A text as letter numbers, with one white space around each word and a piece of white space at the end.
+
+    Signs and digits are left out, so a word with some inside stays one word, as does a word spelled apart.
     """
-    words = [w.strip(EDGES) for w in (text or "").lower().split()]
-    out, run = [w for w in words if w], []
-    out += [plain for w in out if not w.isalpha() and (plain := NO_LETTER.sub("", w))]
-    for word in [*words, "  "]:
-        if len(word) == 1:
-            run.append(word)
-        elif run:
-            if len(run) > 2:
-                out.append("".join(run))
-            run = []
-    return out
-
-
-def _letters(words: Sequence[str], padding: int = -1) -> np.ndarray:
-    """Letters as numbers below :data:`ALPHABET`, one row per word, padded to the longest."""
-    out = np.full((len(words), max(map(len, words), default=1)), padding, np.int32)
-    for i, word in enumerate(words):
-        out[i, :len(word)] = np.frombuffer(word.encode("utf-32-le"), np.int32) % ALPHABET
-    return out
-
-
-def subsequence_kernel(words: Sequence[str], others: Sequence[str], decay: float = DECAY) -> np.ndarray:
-    """For each word and the other one at its place: their shared subsequences of three letters, each
-    weighted by ``decay`` to the length it spans in both words."""
-    a, b = (np.asfortranarray(_letters(w, padding)) for w, padding in ((words, -1), (others, -2)))
-    # one[j], two[j]: shared subsequences of one and two letters before letter j of the other word, their
-    # spans carried on to the letters at hand
-    one, two = (np.zeros((b.shape[1] + 1, len(words)), np.float32) for _ in range(2))
-    total = np.zeros(len(words), np.float32)
-    for i in range(a.shape[1]):
-        ends_one, ends_two, one_before, two_before = 0.0, 0.0, one[0].copy(), two[0].copy()
-        for j in range(b.shape[1]):
-            same = (a[:, i] == b[:, j]) * np.float32(decay**2)
-            total += same * two_before
-            ends_one, ends_two = decay * ends_one + same, decay * ends_two + same * one_before
-            one_before, two_before = one[j + 1].copy(), two[j + 1].copy()
-            one[j + 1], two[j + 1] = decay * one[j + 1] + ends_one, decay * two[j + 1] + ends_two
-    return total
-
-
-def _subsequences(letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All three-letter subsequences of words of one length, as numbers, and the weights of their places."""
-    first, second, third = np.array(list(combinations(range(letters.shape[1]), 3))).T
-    found = (letters * ALPHABET**2).take(first, 1) + (letters * ALPHABET).take(second, 1) + letters.take(third, 1)
-    return found, (DECAY ** (third - first + 1.0)).astype(np.float32)
-
-
-def _by_length(words: Sequence[str]) -> dict[int, list[int]]:
-    groups: dict[int, list[int]] = {}
-    for i, word in enumerate(words):
-        groups.setdefault(len(word), []).append(i)
-    return groups
+    points = np.frombuffer((text or "").encode("utf-32-le", "replace"), np.uint32)
+    numbers = np.where(points < len(NUMBERS), NUMBERS.take(points, mode="clip"), 27 + points % 5).astype(np.int8)
+    numbers = np.concatenate([[0], numbers[numbers >= 0], [0]]).astype(np.int8)
+    numbers = numbers[(numbers != 0) | np.append(True, numbers[:-1] != 0)]
+    space, apart = numbers == 0, np.zeros(len(numbers), bool)
+    apart[2:-2] = space[2:-2] & space[:-4] & space[4:]
+    return np.concatenate([numbers[~apart], np.zeros(PIECE, np.int8)])
+
+
+def _subsequences(pieces: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All four-letter subsequences of each piece, as numbers, and the weights of their places."""
+    places = list(combinations(range(1, REACH + 1), 3))
+    windows = [pieces[:, k:k + STARTS].astype(np.int32) for k in range(REACH + 1)]
+    found = [((windows[0] * ALPHABET + windows[i]) * ALPHABET + windows[j]) * ALPHABET + windows[k] for i, j, k in places]
+    return np.hstack(found), np.repeat([DECAY ** (k + 1) for _, _, k in places], STARTS).astype(np.float32)
+
+
+def piece_kernel(pieces: np.ndarray, landmarks: np.ndarray) -> np.ndarray:
+    """For each piece and landmark: their shared subsequences, each weighted by :data:`DECAY` to the length it
+    spans in both. Those that end with two white spaces do not count, so that the end of a text is like no other."""
+    found, weights = _subsequences(landmarks)
+    known, place = np.unique(found, return_inverse=True)
+    spectra = np.zeros((len(known) + 1, len(landmarks)), np.float32)  # the last row is for unknown subsequences
+    np.add.at(spectra, (place.reshape(found.shape), np.arange(len(landmarks))[:, None]), weights)
+    spectra[:-1][known % ALPHABET**2 == 0] = 0
+    row = np.full(ALPHABET**4, len(known), np.int32)
+    row[known] = np.arange(len(known))
+    return np.vstack([np.einsum("psl,s->pl", spectra[row[_subsequences(part)[0]]], weights)
+                      for part in np.array_split(pieces, -(-len(pieces) // 200))])
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A fitted machine.  ``table`` has its weight for every subsequence of three letters: the landmarks'
-    subsequences, summed with the landmarks' weights, so a word need not meet each landmark again."""
+    """A fitted machine.  ``table`` has its weight for every subsequence of four letters: the landmarks'
+    subsequences, summed with the landmarks' weights, so a piece need not meet each landmark again."""
 
     table: np.ndarray
     bias: float
-    slope: float
-    offset: float
-
-    def margins(self, words: Sequence[str]) -> np.ndarray:
-        """How far each word lies on the toxic side; words under three letters share nothing with any landmark."""
-        out = np.full(len(words), self.bias)
-        for length, places in _by_length(words).items():
-            if length > WINDOW:
-                for i in places:
-                    starts = range(0, length - WINDOW // 2, WINDOW // 2)
-                    out[i] = self.margins([words[i][k:k + WINDOW] for k in starts]).max()
-            elif length > 2:
-                chosen = [words[i] for i in places]
-                letters, own = _letters(chosen), np.sqrt(subsequence_kernel(chosen, chosen))
-                sums = [self.table.take(found) @ weights for found, weights in map(
-                    _subsequences, np.array_split(letters, -(-len(places) * length**3 // 1_000_000)))]
-                out[places] += np.concatenate(sums) / own
-        return out
+    slope: float = 1.0
+    offset: float = 0.0
+
+    def piece_margins(self, numbers: np.ndarray) -> np.ndarray:
+        """How far the piece that starts at each letter lies on the toxic side."""
+        return np.concatenate([self._block_margins(numbers[start:start + BLOCK + PIECE - 1].astype(np.int32))
+                               for start in range(0, len(numbers) - PIECE + 1, BLOCK)])
+
+    def _block_margins(self, numbers: np.ndarray) -> np.ndarray:
+        n = len(numbers) - REACH
+        first, second, third = (numbers * ALPHABET**k for k in (3, 2, 1))
+        total = np.zeros(n, np.float32)
+        for span in range(3, REACH + 1):
+            part = np.zeros(n, np.float32)
+            for i, j in combinations(range(1, span), 2):
+                part += self.table.take(first[:n] + second[i:n + i] + third[j:n + j] + numbers[span:n + span])
+            total += np.float32(DECAY ** (span + 1)) * part
+        sums = np.append(0.0, np.cumsum(total, dtype=np.float64))
+        return (sums[STARTS:] - sums[:-STARTS] + self.bias).astype(np.float32)
+
+    def margins(self, texts: Sequence[str | None]) -> np.ndarray:
+        """The margin of each text's worst piece."""
+        numbers = [letters(text) for text in texts]
+        ends = np.cumsum([len(n) for n in numbers])
+        starts = np.append(0, ends[:-1])
+        pieces = np.append(self.piece_margins(np.concatenate(numbers)), np.float32(-np.inf))
+        return np.maximum.reduceat(pieces, np.column_stack([starts, ends - PIECE + 1]).ravel())[::2]
 
     def probability(self, margin: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-(self.slope * margin + self.offset).clip(-30, 30)))
-
-
-def _landmark_map(landmarks: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The landmarks' norms, and the matrix that turns kernel values into coordinates (Nyström)."""
-    norms = np.sqrt(subsequence_kernel(landmarks, landmarks))
-    n = len(landmarks)
-    pairs = subsequence_kernel([a for a in landmarks for _ in range(n)], landmarks * n).reshape(n, n)
-    values, vectors = np.linalg.eigh(pairs / np.outer(norms, norms))
-    return norms, vectors / np.sqrt(np.maximum(values, 1e-4))
+        return 1 / (1 + np.exp(-(self.slope * margin.astype(float) + self.offset).clip(-30, 30)))
 
 
 def _support_vectors(x: np.ndarray, toxic: np.ndarray, weight: np.ndarray, loss: float = 10.0) -> np.ndarray:
@@ -150,54 +141,71 @@ def _support_vectors(x: np.ndarray, toxic: np.ndarray, weight: np.ndarray, loss:
     return solution
 
 
-def _with_insertions(word: str) -> list[str]:
-    """Two forms of a word with one more letter inside: one letter doubled, and another one added."""
-    middle = len(word) // 2
-    return [word[:middle] + word[middle - 1:], word[:middle + 1] + "x" + word[middle + 1:]]
-
-
-def fit_words(toxic: list[list[str]], clean: list[list[str]], landmarks: int = 160, negatives: int = 4_000,
-              rounds: int = 2, inserted: float = 0.1) -> ToxicityModel | None:
-    """Learns from the words of toxic and of clean documents.
-
-    Words that toxic documents use much more often than clean ones are taken for insults, in proportion to
-    their use, and so are forms of them with a letter inserted.  Clean documents give the other words:
-    some at random, and those that a first machine takes for insults.  None if there are no documents of one kind.
+def _fit_pieces(toxic: np.ndarray, clean: np.ndarray, landmarks: np.ndarray) -> ToxicityModel:
+    """The machine on the pieces' Nyström coordinates; both kinds weigh the same."""
+    pairs = piece_kernel(landmarks, landmarks)
+    size = np.trace(pairs) / len(pairs)
+    values, vectors = np.linalg.eigh(pairs / size)
+    to_coordinates = vectors / np.sqrt(np.maximum(values, 1e-3)) / size
+    is_toxic = np.arange(len(toxic) + len(clean)) < len(toxic)
+    solution = _support_vectors(piece_kernel(np.vstack([toxic, clean]), landmarks) @ to_coordinates, is_toxic,
+                                np.where(is_toxic, len(clean) / len(toxic), 1.0))
+    found, weights = _subsequences(landmarks)
+    table = np.bincount(found.ravel(), np.outer(to_coordinates @ solution[:-1], weights).ravel(), ALPHABET**4)
+    table[::ALPHABET**2] = 0
+    return ToxicityModel(table.astype(np.float32), float(solution[-1]))
+
+
+def _with_insertions(pieces: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """The pieces with one more letter, each at a random place in the first word."""
+    places = random.integers(2, 6, len(pieces))
+    added = random.integers(1, 27, len(pieces))
+    return np.array([np.insert(p, k, letter)[:PIECE] for p, k, letter in zip(pieces, places, added)])
+
+
+def _phrases(text: str) -> Iterator[tuple[str, int]]:
+    """Each phrase of one to three words, with the place of the white space before it."""
+    spaces = [m.start() for m in re.finditer(" (?! |$)", text)]
+    ends = [*spaces[1:], len(text.rstrip())]
+    for i, start in enumerate(spaces):
+        for end in ends[i:i + 3]:
+            if end - start < PIECE:
+                yield text[start:end], start
+
+
+def fit_sentences(toxic: list[list[str]], clean: list[list[str]], landmarks: int = 400, examples: int = 4_000,
+                  inserted: float = 0.5, rounds: int = 3) -> ToxicityModel | None:
+    """Learns from the sentences of toxic and of clean documents.
+
+    Toxic examples are the pieces of sentences that begin with an overused phrase, and the share ``inserted`` of them
+    again with a letter inserted. Clean examples are pieces at random and,
+    after each round, the piece of every clean document that the machine takes for the worst. None if there are no
+    documents of one kind.
     """
-    usable = lambda words: {START + w for w in words if 1 < len(w) < WINDOW}
-    toxic, clean = [usable(d) for d in toxic], [usable(d) for d in clean]
-    in_toxic, in_clean = (Counter(w for d in docs for w in d) for docs in (toxic, clean))
-    if not in_toxic or not in_clean:
+    if not toxic or not clean:
         return None
-    odds = {w: n / len(toxic) * len(clean) / (in_clean[w] + 1) for w, n in in_toxic.items()}
-    bad = [w for w, n in in_toxic.most_common() if n > 2 and odds[w] > 8] or [max(sorted(odds), key=odds.__getitem__)]
-    forms = [(w, float(in_toxic[w])) for w in bad]
-    forms += [(form, inserted * n) for w, n in forms for form in _with_insertions(w)] if inserted else []
-    others = sorted(in_clean.keys() - set(bad), key=lambda w: crc32(w.encode()))
-    hard: list[str] = []
+    random = np.random.default_rng(0)
+    toxic, clean = ([np.concatenate([letters(s) for s in ["", *doc]]) for doc in docs] for docs in (toxic, clean))
+    as_text = lambda numbers: (numbers + 96 * (numbers > 0) + 32 * (numbers == 0)).astype(np.uint8).tobytes().decode("latin-1")
+    piece = lambda numbers, start: numbers[start:start + PIECE]
+    in_toxic = Counter(p for doc in toxic for p in {p for p, _ in _phrases(as_text(doc))})
+    often = {p for p, n in in_toxic.items() if n > 2} or set(in_toxic)
+    in_clean = Counter(p for doc in clean for p in {p for p, _ in _phrases(as_text(doc))} & often)
+    overused = {p for p in often if in_toxic[p] / len(toxic) * len(clean) / (in_clean[p] + 1) > 8} or often
+    bad = [piece(doc, start) for doc in toxic for start in sorted({s for p, s in _phrases(as_text(doc)) if p in overused})]
+    if not bad:
+        return None
+    bad = random.permutation(np.array(bad))[:examples]
+    bad = np.vstack([bad, _with_insertions(bad[:max(1, int(inserted * len(bad)))], random)]) if inserted else bad
+    good = np.array([piece(doc, start) for doc in clean for start in random.integers(0, len(doc) - PIECE + 1, 4)])
+    hard = good
     for _ in range(rounds):
-        good = list(dict.fromkeys(others[:negatives] + hard))
-        words = [form for form, _ in forms] + good
-        marks = [*bad[:landmarks * 3 // 4], *good[:landmarks // 4]]
-        norms, to_coordinates = _landmark_map(marks)
-        own = np.sqrt(subsequence_kernel(words, words))
-        near = np.column_stack([subsequence_kernel(words, [m] * len(words)) / own / n for m, n in zip(marks, norms)])
-        share = sum(n for _, n in forms)
-        weight = np.array([n / share * len(good) for _, n in forms] + [1.0] * len(good))
-        solution = _support_vectors(near @ to_coordinates, np.arange(len(words)) < len(forms), weight)
-        table = np.zeros(ALPHABET**3, np.float32)
-        for mark, coefficient in zip(marks, to_coordinates @ solution[:-1] / norms):
-            found, weights = _subsequences(_letters([mark]))
-            np.add.at(table, found[0], (coefficient * weights).astype(np.float32))
-        model = ToxicityModel(table, float(solution[-1]), 1.0, 0.0)
-        seems = dict(zip(in_toxic, model.margins(list(in_toxic))))
-        margins = dict(zip(in_clean, model.margins(list(in_clean))))
-        hard = sorted(others, key=margins.__getitem__, reverse=True)[:negatives]
-    top = np.array([max((seems[w] for w in d), default=model.bias) for d in toxic]
-                   + [max((margins[w] for w in d), default=model.bias) for d in clean])
-    labels = np.arange(len(top)) < len(toxic)
-    slope, offset = _calibrate(top, labels)
-    return ToxicityModel(model.table, model.bias, slope, offset)
+        marks = np.vstack([bad[:landmarks * 3 // 4], random.permutation(hard)[:landmarks // 4]])
+        model = _fit_pieces(bad, good, np.unique(marks, axis=0))
+        hard = np.array([piece(doc, int(model.piece_margins(doc).argmax())) for doc in clean])
+        good = np.vstack([good, hard])
+    top = np.array([model.piece_margins(doc).max() for doc in [*toxic, *clean]], float)
+    return ToxicityModel(model.table, model.bias, *_calibrate(top, np.arange(len(top)) < len(toxic)))
 
 
 def _calibrate(margin: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
@@ -210,41 +218,42 @@ def _calibrate(margin: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
     return float(solution[0]), float(solution[1])
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, folds: int = 4, held_out: int = 2,
-                 sample: int = 2_000) -> ToxicityModel | None:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, folds: int = 4, held_out: int = 2, sample: int = 2_000,
+                 sentences: int = 100_000) -> ToxicityModel | None:
     """Learns from ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic 0 or 1).
 
-    At most ``sample`` documents of each kind are used, those first in hash order; no label of fold ``held_out`` is read.
+    At most ``sample`` labelled documents of each kind and ``sentences`` sentences of each kind are used, those first in
+    hash order; no label of fold ``held_out`` is read.
     """
     known = labels.where((fold("doc_id", folds) != held_out) & F.col("toxic").isin(0, 1)).select("doc_id", "toxic")
     first = [known.where(F.col("toxic") == kind).distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
              for kind in (0, 1)]
     chosen = stage(first[0].unionByName(first[1]).withColumnRenamed("doc_id", "chosen_id"), "toxicity-sample")
-    words = F.pandas_udf(lambda texts: pd.Series([sorted(set(units(t))) for t in texts]), "array<string>")
-    rows = (docs.select("doc_id", "text").join(chosen, F.col("doc_id") == F.col("chosen_id"))
-            .select("doc_id", "toxic", words("text").alias("words")).collect())  # at most 2 * sample documents
-    rows.sort(key=lambda r: (r.doc_id, r.words))
-    return fit_words(*([r.words for r in rows if r.toxic == kind] for kind in (1, 0)))
-
-
-def toxicity_score(model: ToxicityModel | None, text: str, remembered: int = 1_000_000) -> Column:
-    """The probability that a text is toxic, from all its words; 0 for every text when there is no model."""
+    found = (docs.select("doc_id", "text").join(chosen, F.col("doc_id") == F.col("chosen_id"))
+             .select("doc_id", "toxic", F.explode(F.regexp_extract_all("text", F.lit(SENTENCE), F.lit(0))).alias("sentence"))
+             .distinct())
+    by_kind = []
+    for kind in (1, 0):
+        of_document: dict[int, list[str]] = {}
+        rows = found.where(F.col("toxic") == kind).orderBy(F.xxhash64("doc_id", "sentence"), "doc_id", "sentence").limit(sentences)
+        for row in rows.collect():  # at most `sentences` rows of at most 400 characters
+            of_document.setdefault(row.doc_id, []).append(row.sentence)
+        by_kind.append(list(of_document.values()))
+    return fit_sentences(*by_kind)
+
+
+def toxicity_score(model: ToxicityModel | None, text: str) -> Column:
+    """The probability that a text is toxic, from all its letters; a null text counts as empty.
+
+    Without a model, it is 0 for every text."""
     if model is None:
         return F.lit(0.0)
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        margins: dict[str, float] = {}
         for texts in batches:
-            out = []
-            for start in range(0, len(texts), 200):
-                found = [units(t) for t in texts.iloc[start:start + 200]]
-                if len(margins) > remembered:
-                    margins.clear()
-                new = [w for w in set(chain.from_iterable(found)) if w not in margins]
-                margins.update(zip(new, model.margins([START + w for w in new]).tolist()))
-                out += [max(map(margins.__getitem__, words), default=model.bias) for words in found]
-            yield pd.Series(model.probability(np.array(out, float)))
+            margins = [model.margins(texts.iloc[start:start + 50]) for start in range(0, len(texts), 50)]
+            yield pd.Series(model.probability(np.concatenate([*margins, np.empty(0)])))
 
     return score(text)
 
