@@ -31,3 +31,13 @@ def sf01():
 @pytest.fixture()
 def scratch():
     return tempfile.mkdtemp(prefix="txnguard-case-")
+
+
+@pytest.fixture()
+def many_ranges(spark):
+    """Keeps small ranges apart, so that large keys are cut."""
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    yield
+    spark.conf.set(setting, before)

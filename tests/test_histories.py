@@ -40,11 +40,11 @@ def test_velocity_of_a_busy_card_by_brute_force(spark):
             assert abs(got[key][place + 1] - sum(before)) < 1e-9
 
 
-def test_history_by_hand(spark):
+def test_history_by_hand(spark, scratch):
     nan = float("nan")
     rows = [(1, nan, "a", 5.0, 0, T0), (1, nan, "a", 5.0, 0, T0), (1, nan, "a", 6.0, 1, T0 + DAY),
             (1, nan, "a", 6.0, 1, T0 + 2 * DAY), (1, None, "A", 6.0, None, T0 + 3 * DAY), (2, 1.0, None, None, 0, T0)]
-    got = sorted(map(tuple, history.transaction_history(spark.createDataFrame(rows, RAW)).collect()), key=lambda r: r[:2])
+    got = sorted(map(tuple, history.transaction_history(spark.createDataFrame(rows, RAW), scratch).collect()), key=lambda r: r[:2])
     assert got == [
         (1, 1, T0, T0 + DAY, [], 5.0, 0),
         (1, 2, T0 + DAY, T0 + 2 * DAY, ["amount", "class"], 6.0, 1),
@@ -53,15 +53,54 @@ def test_history_by_hand(spark):
         (2, 1, T0, None, [], None, 0)]
 
 
-def test_lineage_by_hand(spark):
+def test_lineage_by_hand(spark, scratch):
     raw = spark.createDataFrame([(1, 0.0, "", 1.0, 0, T0), (1, 0.0, "", 1.0, 0, T0), (1, 0.0, "", 1.0, 1, T0 + DAY)], RAW)
     scores = spark.createDataFrame(
         [("r", "m", 1, T0 + hours * DAY / 24, 0.0, 0.0) for hours in (-1, 0, 23, 23, 24)] + [("r", "m", 9, T0, None, 1.0)],
         "run_id string, model_version string, txn_id long, scored_at timestamp, class double, prediction double")
-    got = {(r.txn_id, r.scored_at): tuple(r)[6:] for r in history.prediction_lineage(scores, raw).collect()}
+    got = {(r.txn_id, r.scored_at): tuple(r)[6:] for r in history.prediction_lineage(scores, raw, f"{scratch}/a").collect()}
     assert got == {(1, T0 - DAY / 24): (None, None, 2), (1, T0): (T0, 0, 1), (1, T0 + DAY * 23 / 24): (T0, 0, 1),
                    (1, T0 + DAY): (T0 + DAY, 1, 0), (9, T0): (None, None, 0)}
-    assert history.prediction_lineage(scores, raw).count() == 5
+    assert history.prediction_lineage(scores, raw, f"{scratch}/b").count() == 5
+
+
+def busy_versions():
+    """Transaction 1 holds most versions; None has no id."""
+    rng = random.Random(5)
+    return [(key, None, "a", float(rng.randrange(3)), rng.randrange(2), T0 + dt.timedelta(hours=2 * i))
+            for key, n in ((1, 600), (2, 3), (None, 150), (7, 90)) for i in range(n)]
+
+
+def test_history_of_a_busy_transaction_by_brute_force(spark, scratch, many_ranges):
+    rows = busy_versions()
+    got = {(r.txn_id, r.version): tuple(r)[2:] for r in history.transaction_history(
+        spark.createDataFrame(rows + rows[:99], RAW).repartition(5), scratch).collect()}
+    assert spark.read.parquet(f"{scratch}/rows").where("txn_id = 1").select("part").distinct().count() > 2
+    want, before = {}, {}
+    for key, _, _, amount, label, at in rows:
+        number, last = before.get(key, (0, None))
+        if last:
+            want[key, number] = (want[key, number][0], at, *want[key, number][2:])
+        changed = [name for name, a, b in zip(("amount", "class"), last or (amount, label), (amount, label)) if a != b]
+        want[key, number + 1] = (at, None, changed, amount, label)
+        before[key] = number + 1, (amount, label)
+    assert got == want
+
+
+def test_lineage_of_a_busy_transaction_by_brute_force(spark, scratch, many_ranges):
+    rows, rng = busy_versions(), random.Random(6)
+    scores = {(f"r{i % 7}", "m", rng.choice((1, 1, 1, 7, 9)), T0 + dt.timedelta(hours=rng.randrange(-9, 1300)), 0.0, 0.0)
+              for i in range(700)}
+    raw = spark.createDataFrame(rows, RAW)
+    frame = spark.createDataFrame(list(scores), "run_id string, model_version string, txn_id long, scored_at timestamp, "
+                                                "class double, prediction double")
+    got = {tuple(r)[:6]: tuple(r)[6:] for r in history.prediction_lineage(frame, raw, scratch).collect()}
+    assert spark.read.parquet(f"{scratch}/rows").where("txn_id = 1").select("part").distinct().count() > 2
+    assert got.keys() == scores
+    for score, found in got.items():
+        known = [(r[5], r[4]) for r in rows if r[0] == score[2] and r[5] <= score[3]]
+        later = sum(r[0] == score[2] and r[5] > score[3] for r in rows)
+        assert found == (*(max(known) if known else (None, None)), later)
 
 
 def test_drift_by_hand(spark):

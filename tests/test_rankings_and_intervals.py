@@ -9,14 +9,14 @@ from txnguard.operators import intervals, ranking
 SCORES = "model_version string, txn_id long, class double, prediction double, fraud_probability double"
 
 
-def test_running_totals_across_ranges(spark, scratch):
+def test_running_totals_across_ranges(spark, scratch, many_ranges):
     rng = random.Random(4)
     rows = [(g, i, rng.randrange(9)) for g in ("a", None, "b") for i in range(400)]
     rng.shuffle(rows)
     df = spark.createDataFrame(rows, "g string, i int, n int").repartition(5)
     got = {(r.g, r.i): r.n_before for r in ranking.running_totals(df, "g", "i", ["n"], f"{scratch}/totals").collect()}
     assert got == {(g, i): sum(n for h, j, n in rows if h == g and j < i) for g, i, _ in rows}
-    assert spark.read.parquet(f"{scratch}/totals").select("part").distinct().count() >= 1
+    assert spark.read.parquet(f"{scratch}/totals").select("part").distinct().count() > 3
 
 
 def test_ranking_by_hand(spark, scratch):

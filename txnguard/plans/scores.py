@@ -40,7 +40,8 @@ def publish_and_import_scores(spark: SparkSession, tables_dir: str, out: str | N
 
 def prediction_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every exported prediction with the transaction version known when it was scored."""
-    return history.prediction_lineage(scores(spark, tables_dir), read_table(spark, tables_dir, TXNS))
+    return history.prediction_lineage(scores(spark, tables_dir), read_table(spark, tables_dir, TXNS),
+                                      output_folder(spark, "prediction_lineage"))
 
 
 def evaluation_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -147,7 +147,7 @@ def fraud_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def transaction_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every version of every transaction, when it held and what it changed."""
-    return history.transaction_history(raw(spark, tables_dir))
+    return history.transaction_history(raw(spark, tables_dir), output_folder(spark, "transaction_versions"))
 
 
 def stage_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
