@@ -56,6 +56,9 @@ def test_word_tokens_equal_whole_text():
     for text in ("It's  Été\n\x0b१२ a<|endoftext|>b  x́ don't!!", "", "ΟΔΟΣ 12ab"):
         whole = tokens.tokenizer.encode(text, add_special_tokens=False).ids
         assert np.frombuffer(tokens.encode(text, 1), "<u4").tolist() == [*whole, 1]
+    tokens.clear()
+    tokens.encode("stop Stop!!! stop*** STOP.", 1)
+    assert set(tokens) == {b"stop", b"!!!", b"***", b"."}  # a word is encoded once, whatever signs follow it
 
 
 def test_piece_counts_match_longest_match():

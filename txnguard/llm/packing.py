@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -24,8 +25,9 @@ from txnguard.llm.staging import read_table, stage
 PIECES = "row long, doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
-#: A sign at the end of a word.
-LAST_SIGN = re.compile(r"(?<=[^\W_])([.,;:!?])(?=\s|$)")
+#: Signs, and a run of them at the end of a word.
+SIGNS = r"""!"#$%&'()*+,-./:;<=>?@[\]^`{|}~"""
+LAST_SIGNS = re.compile(rf"(?<=[^\W_])([{re.escape(SIGNS)}]++)(?!\S)")
 
 
 class WordTokens(dict):
@@ -42,28 +44,43 @@ class WordTokens(dict):
         super().__init__()
         self.tokenizer, self.remembered = Tokenizer.from_str(tokenizer), remembered
         same = lambda *texts: len({tuple(self.tokenizer.encode(t, add_special_tokens=False).ids) for t in texts}) == 1
-        self.parts_signs, self.ignores_case = same("word.", "word ."), same("WORD", "word")
+        self.parts_signs = all(same(f"word{signs}", f"word {signs}") for signs in [*SIGNS, SIGNS])
+        self.ignores_case = same("WORD", "word")
         # Where these stand, case or neighbours can matter: special tokens, and accents that are letters of their own.
         special = [token.content.lower().encode("utf-8") for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.exceptions = [b"\xcc", b"\xcd", *special]
+        # Whether the model alone gives the ids of a word of letters, as it does if nothing is put before or into such a word.
+        self.model = self.tokenizer.model
+        self.plain_letters = not any(token.isalpha() for token in special) and all(
+            self.ids_of_letters(word) == self.ids_of([word])[0] for word in (b"word", b"unbelievably", b"xqzj" * 60))
 
     def split(self, text: str) -> list[bytes]:
-        """The words of a text, alike where the tokenizer makes no difference: in lower case, and without the sign at
-        their end, which becomes a word.  So there are fewer to encode."""
-        raw = (LAST_SIGN.sub(r" \1", text) if self.parts_signs else text).encode("utf-8")
+        """The words of a text, alike where the tokenizer makes no difference: in lower case, and without the signs at
+        their end, which become a word.  So there are fewer to encode."""
+        raw = (LAST_SIGNS.sub(r" \1", text) if self.parts_signs else text).encode("utf-8")
         alike = raw.lower() if self.ignores_case else raw
         return (text.encode("utf-8") if any(e in alike for e in self.exceptions) else alike).split()
 
+    def ids_of_letters(self, word: bytes) -> bytes:
+        ids = [token.id for token in self.model.tokenize(word.decode("ascii"))]
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def ids_of(self, words: list[bytes]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast([w.decode("utf-8") for w in words], add_special_tokens=False)
+        return [struct.pack(f"<{len(e)}I", *e.ids) for e in found]
+
     def encode(self, text: str, end_id: int) -> bytes:
         """The ids of a text, then ``end_id``."""
         words = self.split(text)
         if len(self) > self.remembered:
             self.clear()
         new = [w for w in set(words) if w not in self]
+        if self.plain_letters:  # several times faster than the whole tokenizer
+            self.update((w, self.ids_of_letters(w)) for w in new if w.isalpha() and w.islower())
+            new = [w for w in new if w not in self]
         for start in range(0, len(new), 2_000):  # an encoding takes far more memory than its ids
             some = new[start:start + 2_000]
-            found = self.tokenizer.encode_batch_fast([w.decode("utf-8") for w in some], add_special_tokens=False)
-            self.update(zip(some, (np.array(e.ids, "<u4").tobytes() for e in found)))
+            self.update(zip(some, self.ids_of(some)))
         return b"".join([*map(self.__getitem__, words), np.uint32(end_id).astype("<u4").tobytes()])
 
 
